@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfeat import schemas
+from payfeat.operators import lagged, trailing
 from payfeat.plans import training
 from payfeat.sources import read_declared, read_payments, read_snapshot_dates
 
@@ -111,3 +112,42 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_horizon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.snapshot_horizon_coverage(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
+# --- lagged group ranks ---------------------------------------------------------------
+
+
+def lagged_group_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enriched payment with the ranks of its own group in its lagged 180-day window."""
+    return lagged.lagged_group_ranks(payment_profiles(spark, data_dir))
+
+
+def lagged_group_ranks_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks merged back on (client, group, payment date), duplicate keys multiplying."""
+    return lagged.lagged_group_ranks(payment_profiles(spark, data_dir), fanout=True)
+
+
+def lagged_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lagged.lagged_window(payment_profiles(spark, data_dir))
+
+
+def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lagged.window_stats(payment_profiles(spark, data_dir))
+
+
+def dense_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lagged.dense_ranks(lagged.window_stats(payment_profiles(spark, data_dir)))
+
+
+def payment_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments enriched with anchor times and trailing 180-day amount statistics."""
+    return trailing.trailing_stats(payments(spark, data_dir))
+
+
+def lagged_group_ranks_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing statistics from the raw log, then each payment's lagged group ranks."""
+    enriched = trailing.trailing_stats(payments(spark, data_dir))
+    ranked = lagged.lagged_group_ranks(enriched)
+    return ranked.select(
+        "event_id", "client_id", "payment_group", "payment_date", *[f"{s}_rank" for s in lagged.STATS]
+    )
