@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from payfeat import schemas
 from payfeat.operators import lagged, trailing
-from payfeat.plans import training
+from payfeat.operators.current_log import current_log
+from payfeat.plans import reports, training
 from payfeat.sources import read_declared, read_payments, read_snapshot_dates
 
 
@@ -151,3 +152,56 @@ def lagged_group_ranks_from_payments(spark: SparkSession, data_dir: str) -> Data
     return ranked.select(
         "event_id", "client_id", "payment_group", "payment_date", *[f"{s}_rank" for s in lagged.STATS]
     )
+
+
+# --- payment log and reports ----------------------------------------------------------
+
+
+def payments_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment log read with its declared schema; every row unchanged."""
+    return payments(spark, data_dir)
+
+
+def payments_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current log: each event once, in its latest loaded version."""
+    return current_log(payments(spark, data_dir))
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dataset_summary(payments(spark, data_dir))
+
+
+def payments_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.quality_report(payments(spark, data_dir))
+
+
+def group_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.group_code_variants(payments(spark, data_dir))
+
+
+def client_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.client_activity_summary(payments(spark, data_dir))
+
+
+def client_group_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.client_group_monthly(payments(spark, data_dir))
+
+
+def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.refund_summary(payments(spark, data_dir))
+
+
+def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_clients(payments(spark, data_dir))
+
+
+def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_clients(payments(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_amount_quantiles(payments(spark, data_dir))
+
+
+def payment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payment_sequence(payments(spark, data_dir))
