@@ -14,7 +14,7 @@ from payfeat import schemas
 from payfeat.operators import lagged, trailing
 from payfeat.operators.current_log import current_log
 from payfeat.plans import reports, training
-from payfeat.sources import read_declared, read_payments, read_snapshot_dates
+from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -205,3 +205,20 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payment_sequence(payments(spark, data_dir))
+
+
+# --- raw payment files ----------------------------------------------------------------
+
+
+def payment_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid landed lines as typed payments, each line once."""
+    return feed.parse_feed(payment_feed(spark, data_dir))
+
+
+def payment_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines failing validation, with the first rule broken."""
+    return feed.feed_rejects(payment_feed(spark, data_dir))
+
+
+def payment_feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_file_summary(payment_feed(spark, data_dir))
