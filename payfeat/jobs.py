@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfeat import schemas
-from payfeat.operators import lagged, trailing
+from payfeat.operators import lagged, metrics, trailing
 from payfeat.operators.current_log import current_log
 from payfeat.plans import reports, training
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
@@ -222,3 +222,28 @@ def payment_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_file_summary(payment_feed(spark, data_dir))
+
+
+# --- evaluation of held-out scores ----------------------------------------------------
+
+_MODEL_FOLD = ["model_version", "fold"]
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_auc(scored_rows(spark, data_dir), _MODEL_FOLD)
+
+
+def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.roc_auc_binned(scored_rows(spark, data_dir), _MODEL_FOLD)
+
+
+def neg_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.neg_rmse(scored_rows(spark, data_dir), _MODEL_FOLD)
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.classification_metrics(scored_rows(spark, data_dir), _MODEL_FOLD)
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.model_comparison(scored_rows(spark, data_dir))
