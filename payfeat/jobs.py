@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfeat import schemas
-from payfeat.operators import lagged, metrics, trailing
+from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
 from payfeat.plans import reports, training
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
@@ -247,3 +247,37 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.model_comparison(scored_rows(spark, data_dir))
+
+
+# --- feature-matrix preparation -------------------------------------------------------
+
+ORDER_TIME, ORDER_TIEBREAK = "obs_time", "row_id"
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_profile(feature_matrix(spark, data_dir))
+
+
+def equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    fm = feature_matrix(spark, data_dir)
+    return profiling.equal_width_bins(fm.select("row_id", "total_amount"), "total_amount")
+
+
+def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly 15% of feature-matrix rows (halves to even), seeded."""
+    return sampling.exact_sample(feature_matrix(spark, data_dir), 0.15, seed=42).select("row_id")
+
+
+def mask_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15% of noise_1, noise_3 and segment blanked, each on its own seeded rows."""
+    fm = feature_matrix(spark, data_dir).select("row_id", "noise_1", "noise_3", "segment")
+    return sampling.mask_values(fm, {"noise_1": 53, "noise_3": 49, "segment": 50}, 0.15)
+
+
+def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = folds.time_series_folds(feature_matrix(spark, data_dir), ORDER_TIME, ORDER_TIEBREAK, k=5)
+    return rows.select("row_id", "position", "test_fold")
+
+
+def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return folds.fold_class_balance(feature_matrix(spark, data_dir), ORDER_TIME, ORDER_TIEBREAK, k=5)
