@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import reports, training
+from payfeat.plans import model_jobs, reports, training
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
 
 
@@ -281,3 +281,30 @@ def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.fold_class_balance(feature_matrix(spark, data_dir), ORDER_TIME, ORDER_TIEBREAK, k=5)
+
+
+# --- models over the feature matrix ----------------------------------------------------
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.encoded_columns(feature_matrix(spark, data_dir))
+
+
+def gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.gbt_predictions(feature_matrix(spark, data_dir))
+
+
+def cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.cv_scores(feature_matrix(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.feature_importance(feature_matrix(spark, data_dir))
+
+
+def elimination_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.elimination_path(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
+
+
+def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
