@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import model_jobs, reports, training
+from payfeat.plans import model_jobs, reports, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
 
 
@@ -308,3 +308,8 @@ def elimination_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
+
+
+def training_set_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set from payments, then its best feature subset by time-ordered elimination."""
+    return training_selection.select_training_features(payments(spark, data_dir), snapshot_dates(spark, data_dir))
