@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import model_jobs, reports, training, training_selection
-from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates
+from payfeat.plans import model_jobs, reports, stored, training, training_selection
+from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -313,3 +313,37 @@ def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set from payments, then its best feature subset by time-ordered elimination."""
     return training_selection.select_training_features(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
+# --- stored and incremental tables -------------------------------------------------------
+
+UPSERT_DAYS_PER_MERGE = 30
+
+
+def training_set_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set written to a Parquet folder (replacing earlier output) and read back."""
+    p, d = _path(data_dir, "payments"), _path(data_dir, "snapshot_dates")
+    target = table_path(spark, "training_set_roundtrip", p, d)
+    return stored.training_set_roundtrip(payments(spark, data_dir), snapshot_dates(spark, data_dir), target)
+
+
+def training_set_snapshot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set built one snapshot date per batch into a stored table; reruns resume."""
+    p, d = _path(data_dir, "payments"), _path(data_dir, "snapshot_dates")
+    root = table_path(spark, "training_set_batches", p, d)
+    return stored.build_snapshot_batches(payments(spark, data_dir), snapshot_dates(spark, data_dir), root)
+
+
+def training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training set extended with the snapshot dates it lacks."""
+    p, d = _path(data_dir, "payments"), _path(data_dir, "snapshot_dates")
+    root = table_path(spark, "training_set_incremental", p, d)
+    return stored.extend_training_set(payments(spark, data_dir), snapshot_dates(spark, data_dir), root)
+
+
+def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log merged by load day into a table keyed by event id (a backlog merges 30 days per step)."""
+    p = _path(data_dir, "payments")
+    root = table_path(spark, "payments_upsert", p)
+    table = stored.upsert_payments(payments(spark, data_dir), root, days_per_merge=UPSERT_DAYS_PER_MERGE)
+    return table.read()
