@@ -43,6 +43,19 @@ def calendar(dates: DataFrame, col: str = "target_date") -> Calendar:
     return Calendar(d, int(row["n"]), row["lo"], row["hi"])
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
+
+    Pairing multiplies rows before anything is aggregated, so this stage is CPU-bound; a few
+    large unsplittable files would otherwise leave it to a few tasks. Large inputs already
+    have many more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def in_window(ts: Column, t: Column, lo_days: int, hi_days: int) -> Column:
     """``t + lo < ts <= t + hi``."""
     return (ts > t + days(lo_days)) & (ts <= t + days(hi_days))
@@ -72,6 +85,7 @@ def pair_with_dates(
     bounded = events.where(
         (tcol > F.lit(cal.first) + days(lo_days)) & (tcol <= F.lit(cal.last) + days(hi_days))
     )
+    bounded = _spread(bounded)
     dates = cal.dates
     if cal.count <= nested_loop_limit:
         return bounded.join(F.broadcast(dates), in_window(tcol, F.col("target_date"), lo_days, hi_days))
