@@ -60,6 +60,10 @@ def training_set_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def training_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set built per calendar quarter of snapshot dates and combined by union."""
+    return training.training_set_in_batches(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
 def training_set_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set from rows already loaded at each snapshot time."""
     return training.training_set(payments(spark, data_dir), snapshot_dates(spark, data_dir), known_at_snapshot=True)

@@ -160,6 +160,48 @@ def training_set(
     return add_scores(add_ranks(feats), k).select(*TRAINING_COLUMNS)
 
 
+
+def training_set_in_batches(
+    payments: DataFrame,
+    dates: DataFrame | Calendar,
+    batch_months: int = 3,
+    lookback_days: int = 180,
+    horizon_days: int = 5,
+    k: int | float = 60,
+) -> DataFrame:
+    """The training set built per batch of snapshot dates and combined with ``unionByName``.
+
+    Dates fall into batches of ``batch_months`` consecutive calendar months (quarters by
+    default). Every output row depends only on its own snapshot date, so the union holds
+    exactly the rows of one build over the whole calendar. Each batch pairs the log with
+    its own dates only, which bounds the pairing stage of each part when a calendar is
+    long; the scans stay bounded to each batch's reach. The calendar is small, so only
+    the batch numbers (one row per batch) reach the driver.
+    """
+    if batch_months < 1:
+        raise ValueError("batch_months must be at least 1")
+    cal = _as_calendar(dates)
+    t = F.col("target_date")
+    month_no = F.year(t) * 12 + F.month(t) - 1
+    keyed = cal.dates.withColumn("_batch", F.floor(month_no / F.lit(batch_months)))
+    batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
+    if not batches:
+        return training_set(payments, cal, lookback_days, horizon_days, k)
+    parts = [
+        training_set(
+            payments,
+            calendar(keyed.where(F.col("_batch") == F.lit(b)).select("target_date")),
+            lookback_days,
+            horizon_days,
+            k,
+        )
+        for b in batches
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
 def label_base_rate(payments: DataFrame, dates: DataFrame | Calendar, lookback_days: int = 180, horizon_days: int = 5) -> DataFrame:
     """Per distinct snapshot date: training rows, positives and their share (null when no rows)."""
     cal = _as_calendar(dates)

@@ -118,3 +118,30 @@ def test_features_ignore_rows_after_snapshot(spark):
 def test_calendar_counts_distinct(spark):
     cal = calendar(dates_df(spark, ["2024-07-01 00:00:00", "2024-07-01 00:00:00", "2024-07-15 00:00:00"]))
     assert cal.count == 2
+
+
+@pytest.mark.parametrize("batch_months", [1, 3, 12])
+def test_batched_union_equals_one_build(spark, batch_months):
+    rows = GOLDEN + [
+        (1, "A", 20, 30, "2024-09-15 10:00:00"),
+        (1, "B", 21, 30, "2024-09-30 23:59:59"),  # exactly the later snapshot
+        (2, "B", 22, 5, "2024-10-02 00:00:00"),  # label of the later snapshot only
+        (2, "B", 22, 5, "2024-10-02 00:00:00"),  # repeated row counts twice
+    ]
+    p = payments_df(spark, rows)
+    # Snapshots in three different quarters, one listed twice.
+    d = dates_df(
+        spark,
+        ["2024-07-01 00:00:00", "2024-09-30 23:59:59", "2024-09-30 23:59:59", "2024-03-31 00:00:00"],
+    )
+    whole = training.training_set(p, d)
+    batched = training.training_set_in_batches(p, d, batch_months=batch_months)
+    assert batched.columns == whole.columns
+    assert sorted(batched.collect()) == sorted(whole.collect())
+    assert batched.count() == whole.count() > 0
+
+
+def test_batched_union_rejects_empty_batches(spark):
+    p = payments_df(spark, GOLDEN)
+    with pytest.raises(ValueError):
+        training.training_set_in_batches(p, dates_df(spark, ["2024-07-01 00:00:00"]), batch_months=0)
