@@ -2,8 +2,9 @@
 
 With n rows ordered by the order columns, k splits and s = n div (k + 1), fold i (0-based)
 tests the s rows from position n - (k - i) * s and trains on every earlier position. The
-first n - k * s positions are never tested. Positions come from ``row_index`` (bucketed by
-day), so ordering the rows needs no single-task sort.
+first n - k * s positions are never tested. Positions come from ``ordered_index`` (range
+partitions with running offsets), so ordering the rows needs no single-task sort, even
+when one time value holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payfeat.operators.day_windows import day_number
-from payfeat.operators.row_index import row_index
+from payfeat.operators.row_index import ordered_index
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,9 @@ def plan_folds(n: int, k: int) -> Folds:
 
 
 def with_position(df: DataFrame, order_time: str, tiebreak: str, name: str = "position") -> DataFrame:
-    """0-based position by (order_time, tiebreak), both ascending; both must be non-null and unique together."""
-    order = [F.col(order_time).asc(), F.col(tiebreak).asc()]
-    return row_index(df, order, day_number(F.col(order_time)), name=name, start=0)
+    """0-based position by (order_time, tiebreak), both ascending with nulls last; unique together."""
+    order = [F.col(order_time).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()]
+    return ordered_index(df, order, name=name, start=0)
 
 
 def test_fold(position: Column, folds: Folds) -> Column:

@@ -6,6 +6,11 @@ example the day of the leading time column): rows are counted per bucket (a smal
 running bucket offsets are taken over those counts, and rows are numbered only within
 their bucket. The number is offset + position within bucket, exactly the row number of the
 full ordering as long as the bucket is monotone in that ordering.
+
+``ordered_index`` numbers one global ordering without any bucket, for orderings where a
+single value of the leading column can hold a large share of the rows (for example every
+row of one snapshot date): the rows are range-partitioned on the full ordering, so a
+heavy leading value is split by the later columns.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payfeat.sources.tables import work_root
+
 
 def row_index(
     df: DataFrame,
@@ -44,3 +51,35 @@ def row_index(
         *[numbered[c] for c in df.columns],
         (F.col("_offset") + F.col("_within") + F.lit(start - 1)).cast("bigint").alias(name),
     )
+
+
+def ordered_index(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0) -> DataFrame:
+    """Add ``name``: the position (from ``start``) of each row in the global ``order``.
+
+    The order columns must be unique together, so the numbering is well defined. Rows are
+    range-partitioned on the order (bounds from a sample), sorted within each partition
+    and tagged with their partition and local position; that tagging is stored once as a
+    checkpoint, so the partition ranges cannot change between counting and numbering.
+    The per-partition counts (one row per partition, a size fixed by the partition count)
+    give running offsets that are broadcast to every task. No step holds more than one
+    range partition.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = list(order)
+    tagged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    joined = tagged.join(F.broadcast(offsets), "_pid")
+    return joined.select(
+        *[tagged[c] for c in df.columns],
+        (F.col("_offset") + local + F.lit(start)).cast("bigint").alias(name),
+    )

@@ -76,6 +76,18 @@ def test_positions_ignore_partitioning(spark):
     assert {r.row_id: r.position for r in a} == expect
 
 
+def test_positions_with_one_heavy_time(spark):
+    import datetime as dt
+
+    heavy = dt.datetime(2024, 3, 1)
+    rows = [(i, heavy if i % 3 == 0 else dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(900)]
+    df = spark.createDataFrame(rows, "row_id long, obs_time timestamp_ntz")
+    got = folds.with_position(df.repartition(5), "obs_time", "row_id")
+    expect = {r[0]: p for p, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert {r.row_id: r.position for r in got.collect()} == expect
+    assert got.count() == 900
+
+
 def _scores(spark, rows):
     return spark.createDataFrame(rows, "g string, label int, probability double, prediction int")
 
