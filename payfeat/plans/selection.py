@@ -90,6 +90,9 @@ def encode_features(
     return out
 
 
+ROWS_PER_FIT_TASK = 500_000
+
+
 def prepare(
     df: DataFrame,
     candidates: Sequence[str],
@@ -119,6 +122,10 @@ def prepare(
     work_root(frame.sparkSession)
     frame = frame.checkpoint(eager=True)
     n = frame.count()
+    # Tree fits run several Spark jobs per tree level; size tasks to the rows, not to the
+    # upstream layout, so a small matrix is not split into many near-empty tasks.
+    fit_parts = max(1, min(frame.rdd.getNumPartitions(), -(-n // ROWS_PER_FIT_TASK)))
+    frame = frame.coalesce(fit_parts)
     sizes = []
     for c in categorical:
         meta = frame.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
