@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from payfeat.functions import group_code, month_start
 from payfeat.operators.current_log import current_log
-from payfeat.operators.day_windows import day_number
-from payfeat.operators.row_index import row_index
+from payfeat.operators.row_index import ordered_index
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -183,12 +182,12 @@ def approx_amount_quantiles(payments: DataFrame, accuracy: int = QUANTILE_ACCURA
 def payment_sequence(payments: DataFrame) -> DataFrame:
     """All rows with a client, numbered 1.. per client in time order (ties broken by the other columns).
 
-    Numbered with ``row_index`` bucketed by day, so even a client holding a large share of
-    the log is spread over one task per (client, day).
+    Numbered with ``ordered_index`` on range partitions of (client, order), so even a client
+    holding a large share of the log is spread over many tasks.
     """
     order = [
         F.col(c).asc_nulls_last()
         for c in ["event_ts", "event_id", "loaded_at", "group_id", "amount", "channel", "purpose"]
     ]
     p = payments.where(F.col("client_id").isNotNull())
-    return row_index(p, order, day_number(F.col("event_ts")), partition=["client_id"], name="seq")
+    return ordered_index(p, order, name="seq", start=1, partition=["client_id"])
