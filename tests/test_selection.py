@@ -57,3 +57,38 @@ def test_one_class_test_block_fails(spark):
     enc = selection.prepare(df, ["sig", "noise"], [], "label", "obs_time", "row_id", 3)
     with pytest.raises(selection.UndefinedScore):
         selection.fold_scores(enc, ["sig", "noise"], selection.default_estimator(max_iter=2, max_depth=2))
+
+
+def _brute_auc(pairs):
+    pos = [s for s, y in pairs if y == 1]
+    neg = [s for s, y in pairs if y == 0]
+    wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_fold_scores_follow_the_fold_laws_and_score_held_out_rows(spark):
+    enc = selection.prepare(_matrix(spark), ["sig", "noise", "gappy", "cat"], ["cat"], "label", "obs_time", "row_id", 3)
+    est = selection.default_estimator(max_iter=10, max_depth=3)
+    scores = selection.fold_scores(enc, enc.candidates, est)
+    n, s = 240, 240 // 4
+    assert [(r["fold"], r["train_rows"], r["test_rows"]) for r in scores] == [
+        (i, (i + 1) * s + (n - 4 * s), s) for i in range(3)
+    ]
+    # The label follows ``sig`` on 16 of 17 rows, so held-out rows are ranked well.
+    assert all(r["auc"] > 0.85 for r in scores)
+    # Fold 0 again by hand: fit on the first block only, rank its test block by brute force.
+    _, train_end, lo, hi = enc.folds.bounds()[0]
+    train = enc.frame.where(F.col("_position") < train_end)
+    test = enc.frame.where((F.col("_position") >= lo) & (F.col("_position") < hi))
+    model = selection.fit(enc, enc.candidates, train, est)
+    scored = selection.predict(model, enc, enc.candidates, test).collect()
+    assert len(scored) == s
+    assert _brute_auc([(r["probability"], int(r["_label"])) for r in scored]) == pytest.approx(scores[0]["auc"])
+
+
+def test_importances_sum_to_one_and_favour_the_signal(spark):
+    enc = selection.prepare(_matrix(spark), ["sig", "noise", "gappy", "cat"], ["cat"], "label", "obs_time", "row_id", 3)
+    imp = dict(selection.importances(enc, enc.candidates, selection.default_estimator(max_iter=10, max_depth=3)))
+    assert list(imp) == ["sig", "noise", "gappy", "cat"]
+    assert sum(imp.values()) == pytest.approx(1.0)
+    assert max(imp, key=imp.get) == "sig"
