@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import model_jobs, reports, stored, training, training_selection
+from payfeat.plans import model_jobs, ranks, reports, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 
 
@@ -151,8 +151,7 @@ def payment_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_group_ranks_from_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing statistics from the raw log, then each payment's lagged group ranks."""
-    enriched = trailing.trailing_stats(payments(spark, data_dir))
-    ranked = lagged.lagged_group_ranks(enriched)
+    ranked = ranks.ranks_from_payments(payments(spark, data_dir))
     return ranked.select(
         "event_id", "client_id", "payment_group", "payment_date", *[f"{s}_rank" for s in lagged.STATS]
     )
