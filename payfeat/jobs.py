@@ -15,6 +15,7 @@ from payfeat.operators import folds, lagged, metrics, profiling, sampling, trail
 from payfeat.operators.current_log import current_log
 from payfeat.plans import model_jobs, ranks, reports, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
+from payfeat.sources.store import upsert_layout
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -347,6 +348,6 @@ def training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log merged by load day into a table keyed by event id (a backlog merges 30 days per step)."""
     p = _path(data_dir, "payments")
-    root = table_path(spark, "payments_upsert", p)
+    root = table_path(spark, "payments_upsert", p, upsert_layout())
     table = stored.upsert_payments(payments(spark, data_dir), root, days_per_merge=UPSERT_DAYS_PER_MERGE)
     return table.read()

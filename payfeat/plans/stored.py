@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators.snapshots import calendar
 from payfeat.plans import training
-from payfeat.sources.store import SnapshotStore, UpsertTable, snapshot_key
+from payfeat.sources.store import ID_SPAN, SnapshotStore, UpsertTable, snapshot_key
 from payfeat.sources.tables import write_table
 
 
@@ -78,12 +78,15 @@ def upsert_payments(
     payments: DataFrame,
     root: str,
     days_per_merge: int = 1,
-    buckets: int = 16,
+    buckets: int = 4,
     max_merges: int | None = None,
     totals=None,
+    id_span: int = ID_SPAN,
 ) -> UpsertTable:
     """Merge the log into the table at ``root`` by load day, oldest first; reruns resume."""
-    table = UpsertTable(payments.sparkSession, root, schemas.PAYMENTS, buckets=buckets, totals=totals)
+    table = UpsertTable(
+        payments.sparkSession, root, schemas.PAYMENTS, buckets=buckets, totals=totals, id_span=id_span
+    )
     days = load_days(payments)
     chunks = [days[i : i + days_per_merge] for i in range(0, len(days), days_per_merge)]
     for i, chunk in enumerate(chunks):

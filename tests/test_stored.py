@@ -103,6 +103,35 @@ def test_upsert_resumes_and_repeats_are_harmless(spark, monkeypatch):
     assert _rows(table.read()) == expected
 
 
+def _files(root):
+    import os
+
+    out = {}
+    for folder in sorted(os.listdir(f"{root}/data")):
+        if folder.startswith("_bucket="):
+            out[folder] = sorted(f for f in os.listdir(f"{root}/data/{folder}") if f.endswith(".parquet"))
+    return out
+
+
+def test_upsert_rewrites_only_the_id_ranges_a_merge_touches(spark):
+    log = _log(spark)
+    root = _fresh()
+    # Ranges of 8 ids: ids 0..24 fall in four ranges, null ids in their own.
+    table = stored.upsert_payments(log, root, buckets=2, id_span=8)
+    assert _rows(table.read()) == _rows(current_log(log))
+    before = _files(root)
+    ranges = {int(k.split("=")[1]) // 2 for k in before}
+    assert ranges == {-1, 0, 1, 2, 3}
+    late = spark.createDataFrame(
+        [(3, 1, "A", Decimal(99), dt.datetime(2024, 1, 1), "APP", "", dt.datetime(2024, 3, 1))], schemas.PAYMENTS
+    )
+    table.merge("late", late)
+    after = _files(root)
+    changed = {k for k in after if after[k] != before.get(k)}
+    assert changed and all(int(k.split("=")[1]) // 2 == 0 for k in changed)
+    assert _rows(table.read()) == _rows(current_log(log.unionByName(late)))
+
+
 def test_stream_ingest_restarts_from_checkpoint(spark):
     from pyspark.sql import functions as F
 
