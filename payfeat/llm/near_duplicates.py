@@ -10,7 +10,8 @@ verified on the whole texts, so no similar pair is missed and no dissimilar one
 How often an n-gram occurs is read from a count sketch over all documents. Its size is
 fixed (``SLOTS``), so it can be sent to every task; it only steers the order, never the result.
 Groups of near copies are first joined through a common member, and only documents that are
-not yet connected are paired, so a group costs work in proportion to its rows.
+not yet connected are paired. Crowded groups, whose members share a min-hash band, are compared in
+blocks within a task, which returns one link per row instead of one per pair.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ CHUNKS = 64
 BANDS = 6
 LONGEST_MATCH = 4
 VERIFY_COST = 8.0
+CROWD_ROWS = 32
+BLOCK_ROWS = 1024
 _SEEDS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -159,6 +162,51 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: i
     return joined.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
+def _local_links(width: int, percent: int):
+    """For two blocks of a crowd, a link from each row to the smallest id it reaches over similar pairs."""
+
+    def link(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, block = rows["id"].to_numpy(), rows["part"].to_numpy()
+        sets = ngram_sets(rows["text"], width)
+        grams, place, rows_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        size = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(sets)), size)
+        common = np.flatnonzero(rows_with > 1)
+        column = np.full(len(grams), -1)
+        column[common] = np.arange(len(common)) % 4096
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for a in range(0, len(common), 4096):
+            own = (place >= common[a]) & (place <= common[min(a + 4096, len(common)) - 1]) & (column[place] >= 0)
+            holds = np.zeros((len(sets), min(4096, len(common) - a)), np.float32)
+            holds[owner[own], column[place[own]]] = 1
+            both += holds @ holds.T
+        similar = 100 * both >= percent * (size[:, None] + size[None, :] - both)
+        if key[-1].as_py() != key[-2].as_py():
+            similar &= block[:, None] != block[None, :]
+        np.fill_diagonal(similar, False)
+        low = ids
+        while True:
+            near = np.minimum(low, np.where(similar, low[None, :], np.iinfo(np.int64).max).min(axis=1))
+            if np.array_equal(near, low):
+                break
+            low = near
+        apart = low != ids
+        return pa.table({"a": ids[apart], "b": low[apart]})
+
+    return link
+
+
+def _crowd_links(crowds: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among the members of each crowd compared block by block."""
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    texts = only_ids(docs.select(F.col("doc_id").alias("id"), "text"), crowds.select("rep"), "id")
+    dealt = crowds.withColumn("part", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.select("crowd", "rep", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    dealt = dealt.join(texts, F.col("rep") == F.col("id")).select("crowd", "i", "j", "id", "part", "text")
+    return dealt.groupBy("crowd", "i", "j").applyInArrow(_local_links(width, percent), "a long, b long")
+
+
 def _sizes_fit(x: str, y: str, percent: int):
     return (F.col(x) * 100 >= F.col(y) * percent) & (F.col(y) * 100 >= F.col(x) * percent)
 
@@ -171,7 +219,7 @@ def similar_documents(
 
     A document without words or text has 0 n-grams and links with nothing; one with fewer than
     ``width`` words has one n-gram, its whole word sequence. Rows that repeat an id are one
-    document linked by any of their texts. A null id keeps its row, with a null component.
+    document linked by any of their texts. Ids must be integers. A null id keeps its row, with a null component.
     Other columns are ignored. An empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -191,18 +239,29 @@ def similar_documents(
     hubs = bands.groupBy("k", "band").agg(F.min(F.struct("rep", "n")).alias("hub"), F.count("*").alias("rows"))
     stars = bands.join(hubs.where("rows > 1"), ["k", "band"]).where(_sizes_fit("n", "hub.n", percent))
     stars = stars.where("rep <> hub.rep").select(F.col("rep").alias("a"), F.col("hub.rep").alias("b")).distinct()
-    stars = stored(verified(stored(stars), docs, "doc_id", "text", width, percent))
+    stars = verified(stored(stars), docs, "doc_id", "text", width, percent)
+    # Two overlapping divisions by size: any two sets of fitting size share a class of one of them.
+    step = 2 * np.log(100 / percent) if percent < 100 else 1.0
+    classes = F.array(*[F.struct(F.lit(k).alias("way"), F.floor(F.log("n") / step + k / 2).alias("size")) for k in (0, 1)])
+    crowds = bands.join(hubs.where(F.col("rows") >= CROWD_ROWS).select("k", "band"), ["k", "band"])
+    crowds = crowds.withColumn("class", F.explode(classes))
+    crowds = stored(crowds.select("rep", F.xxhash64("k", "band", "class.way", "class.size").alias("crowd")))
+    large = crowds.groupBy("crowd").agg(F.count("*").alias("rows")).where(F.col("rows") >= CROWD_ROWS)
+    crowds = stored(crowds.join(large, "crowd"))
+    stars = stored(stars.unionByName(_crowd_links(crowds, docs, width, percent)))
+    member = crowds.groupBy("rep").agg(F.collect_list("crowd").alias("crowds"))
     known = stored(components(stars))
 
-    groups = sets.join(known, F.col("rep") == F.col("node"), "left")
+    groups = sets.join(known, F.col("rep") == F.col("node"), "left").join(member, "rep", "left")
     entries = groups.select(
-        "rep", "n", F.coalesce("component", "rep").alias("c"), "s.need", F.explode("s.prefix").alias("gram")
+        "rep", "n", F.coalesce("component", "rep").alias("c"), "s.need", "crowds", F.explode("s.prefix").alias("gram")
     ).repartition("gram")
     same = Window.partitionBy("gram")
     entries = entries.withColumn("low", F.min("c").over(same)).withColumn("high", F.max("c").over(same))
     entries = entries.where("low < high").drop("low", "high")
-    x, y = (entries.select("gram", *[F.col(c).alias(c + s) for c in ("rep", "n", "c", "need")]) for s in "xy")
-    pairs = x.join(y, (x["gram"] == y["gram"]) & (F.col("cx") < F.col("cy")) & _sizes_fit("nx", "ny", percent))
+    x, y = (entries.select("gram", *[F.col(c).alias(c + s) for c in ("rep", "n", "c", "need", "crowds")]) for s in "xy")
+    compared = F.coalesce(F.arrays_overlap("crowdsx", "crowdsy"), F.lit(False))
+    pairs = x.join(y, (x["gram"] == y["gram"]) & (F.col("cx") < F.col("cy")) & _sizes_fit("nx", "ny", percent) & ~compared)
     pairs = pairs.groupBy(F.col("repx").alias("a"), F.col("repy").alias("b")).agg(
         F.count("*").alias("shared"), F.min(F.least("needx", "needy")).alias("need")
     )
