@@ -15,17 +15,21 @@ def days(n: int) -> Column:
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Elapsed time from ``start`` to ``end`` in whole days, rounded down.
+    """Elapsed time from ``start`` to ``end`` in whole days, between zone-less timestamps.
 
-    ``timestamp_diff`` counts elapsed 24-hour periods: from noon to the next midnight is 0,
-    where a calendar-date difference would give 1.
+    Elapsed 24-hour periods count: from noon to the next midnight is 0, where a calendar-date
+    difference would give 1. Subtracting the timestamps keeps the session zone, and so its
+    daylight saving, out of the result.
     """
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    since = ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    part = lambda unit, seconds: F.extract(F.lit(unit), since).cast("bigint") * F.lit(seconds * 1_000_000)
+    seconds = (F.extract(F.lit("SECOND"), since) * F.lit(1_000_000)).cast("bigint")
+    return part("DAY", 86_400) + part("HOUR", 3_600) + part("MINUTE", 60) + seconds
 
 
 def reciprocal_rank(rank: Column, k: int | float) -> Column:

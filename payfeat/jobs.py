@@ -307,7 +307,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elimination_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_jobs.elimination_path(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
+    return model_jobs.elimination_path(feature_matrix(spark, data_dir))
 
 
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:

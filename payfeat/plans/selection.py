@@ -74,7 +74,8 @@ def encode_features(
         lows = df.agg(*[F.min(nan_to_null(F.col(c)) if c in floats else F.col(c)).alias(c) for c in need]).first()
         for c in need:
             low = lows[c]
-            fill[c] = -1.0 if low is None else float(low) - 1.0
+            # One below the minimum, or further where doubles lie more than one apart.
+            fill[c] = -1.0 if low is None else float(low) - max(1.0, abs(float(low)) * 1e-9)
     out = df
     for c in numeric:
         v = nan_to_null(F.col(c)) if c in floats else F.col(c)
@@ -122,10 +123,10 @@ def prepare(
     work_root(frame.sparkSession)
     frame = frame.checkpoint(eager=True)
     n = frame.count()
-    # Tree fits run several Spark jobs per tree level; size tasks to the rows, not to the
-    # upstream layout, so a small matrix is not split into many near-empty tasks.
-    fit_parts = max(1, min(frame.rdd.getNumPartitions(), -(-n // ROWS_PER_FIT_TASK)))
-    frame = frame.coalesce(fit_parts)
+    # Tree fits run several Spark jobs per tree level, so tasks hold fixed ranges of positions:
+    # few for a small matrix, and the same rows in the same order in every run.
+    part = F.floor(F.col("_position") / ROWS_PER_FIT_TASK)
+    frame = frame.repartition(max(1, -(-n // ROWS_PER_FIT_TASK)), part).sortWithinPartitions("_position").checkpoint()
     sizes = []
     for c in categorical:
         meta = frame.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
@@ -141,7 +142,7 @@ def prepare(
     )
 
 
-def default_estimator(max_iter: int = 100, seed: int = 42, max_depth: int = 5) -> GBTClassifier:
+def default_estimator(max_iter: int = 100, seed: int = 42, max_depth: int = 3) -> GBTClassifier:
     return GBTClassifier(maxIter=max_iter, seed=seed, maxDepth=max_depth)
 
 
@@ -295,25 +296,3 @@ def path_frame(spark, path: list[dict]) -> DataFrame:
 def chosen_features(path: list[dict], candidates: Sequence[str]) -> list[str]:
     best = next(p for p in path if p["chosen"])
     return [c for c in candidates if c in set(best["features"])]
-
-
-def stored_path(spark, location: str, compute) -> DataFrame:
-    """The elimination path stored at ``location``; computed and written there when absent.
-
-    A path costs many model fits; storing it lets the narrowed matrix and reports reuse
-    it, and a rerun after a failure does not repeat finished work.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(PATH_SCHEMA).parquet(location).select(*PATH_SCHEMA.fieldNames())
-    except AnalysisException:
-        pass
-    path_frame(spark, compute()).coalesce(1).write.mode("overwrite").parquet(location)
-    return spark.read.schema(PATH_SCHEMA).parquet(location)
-
-
-def best_from_stored(path_df: DataFrame, candidates: Sequence[str]) -> list[str]:
-    row = path_df.where(F.col("chosen")).first()
-    chosen = set(row["features"])
-    return [c for c in candidates if c in chosen]

@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,9 +71,11 @@ def extend_training_set(payments: DataFrame, dates: DataFrame, root: str) -> Dat
     return store.read()
 
 
-def load_days(payments: DataFrame, version: str = "loaded_at") -> list:
-    """Distinct calendar days of ``version``, oldest first (one row per day: small)."""
-    return sorted(r[0] for r in payments.select(F.to_date(version)).where(F.col(version).isNotNull()).distinct().collect())
+def load_days(payments: DataFrame, version: str = "loaded_at") -> list[tuple]:
+    """Calendar days of ``version``, oldest first, each with a digest of its rows (one row per day: small)."""
+    rows = payments.where(F.col(version).isNotNull()).select(F.to_date(version).alias("day"), F.xxhash64(*payments.columns).alias("h"))
+    content = F.sum(F.col("h").cast("decimal(20,0)")).cast("string")
+    return sorted((r[0], f"{r[1]}:{r[2]}") for r in rows.groupBy("day").agg(F.count("*"), content).collect())
 
 
 def upsert_payments(
@@ -83,7 +87,10 @@ def upsert_payments(
     totals=None,
     id_span: int = ID_SPAN,
 ) -> UpsertTable:
-    """Merge the log into the table at ``root`` by load day, oldest first; reruns resume."""
+    """Merge the log into the table at ``root`` by load day, oldest first; reruns resume.
+
+    A batch is named by its days and their content, so rows that reach a merged day later are
+    merged too, while unchanged days are skipped."""
     table = UpsertTable(
         payments.sparkSession, root, schemas.PAYMENTS, buckets=buckets, totals=totals, id_span=id_span
     )
@@ -92,8 +99,9 @@ def upsert_payments(
     for i, chunk in enumerate(chunks):
         if max_merges is not None and i >= max_merges:
             break
-        lo, hi = chunk[0], chunk[-1]
-        unit = f"{lo:%Y%m%d}-{hi:%Y%m%d}"
+        lo, hi = chunk[0][0], chunk[-1][0]
+        content = hashlib.sha1(repr(chunk).encode()).hexdigest()[:16]
+        unit = f"{lo:%Y%m%d}-{hi:%Y%m%d}-{content}"
         day = F.to_date("loaded_at")
         table.merge(unit, payments.where((day >= F.lit(lo)) & (day <= F.lit(hi))))
     return table

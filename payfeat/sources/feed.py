@@ -15,9 +15,12 @@ Valid lines become typed payments (group code upper-cased, blank event id null).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payfeat.sources.tables import work_root
+
 _WS = r"[\p{IsWhite_Space}]"
 _TS = r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 
@@ -109,14 +112,25 @@ def feed_file_summary(feed: DataFrame) -> DataFrame:
 def land_feed(feed: DataFrame, log_path: str, quarantine_path: str) -> None:
     """Append the valid lines to the payment log and the rejects to the quarantine table.
 
-    Both tables are partitioned by source file and written with dynamic partition
-    overwrite, so landing a file again replaces its lines instead of doubling them.
+    Both tables are partitioned by source file. Lines of a file that has landed before are merged
+    with the stored ones by line number, keeping the smallest ``feed_line_id``: a repeated
+    delivery doubles nothing and a partial one removes nothing.
     """
-    spark = feed.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    _merge_lines(parse_feed(feed), log_path)
+    _merge_lines(feed_rejects(feed), quarantine_path)
+
+
+def _merge_lines(lines: DataFrame, path: str) -> None:
+    spark = lines.sparkSession
     try:
-        parse_feed(feed).write.mode("overwrite").partitionBy("source_file").parquet(log_path)
-        feed_rejects(feed).write.mode("overwrite").partitionBy("source_file").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        landed = spark.read.schema(lines.schema).parquet(path).select(*lines.columns)
+        lines = lines.unionByName(landed.join(lines.select("source_file").distinct(), "source_file", "left_semi"))
+    except AnalysisException:
+        pass  # nothing has landed yet
+    rest = [c for c in lines.columns if c not in ("source_file", "line_no")]
+    first = lines.groupBy("source_file", "line_no").agg(F.min_by(F.struct(*rest), "feed_line_id").alias("_line"))
+    work_root(spark)
+    # Stored first, as the write below replaces the partitions that are read here.
+    merged = first.select("source_file", "line_no", "_line.*").select(*lines.columns).checkpoint()
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("source_file").parquet(path)
