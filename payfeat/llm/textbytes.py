@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,6 +69,7 @@ def steps(batch: pa.RecordBatch, column: str, limit: int = STEP_BYTES) -> Iterat
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
         yield batch.slice(row, min(end, n) - row)
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def running_hash(data: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:

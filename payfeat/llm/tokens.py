@@ -9,7 +9,8 @@ import pyarrow as pa
 
 from payfeat.llm.textbytes import running_hash, span_hash, text_bytes, word_spans
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+ENCODED_AT_ONCE = 8192
 
 
 class WordTokenizer:
@@ -33,12 +34,15 @@ class WordTokenizer:
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         if len(self._keys) > CACHED_WORDS:
             self._forget()
-        found = [e.ids for e in self._encode(words, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for e in found for i in e), np.uint32, int(count.sum()))
-        at = np.arange(len(found)) + len(self._first) - 1
+        counts, ids = [], [self._ids]
+        for k in range(0, len(words), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            found = [e.ids for e in self._encode(words[k : k + ENCODED_AT_ONCE], add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter((i for e in found for i in e), np.uint32, int(counts[-1].sum())))
+        count = np.concatenate(counts)
+        at = np.arange(len(words)) + len(self._first) - 1
         self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(count)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids = np.concatenate(ids)
         where = np.searchsorted(self._keys, keys)
         self._keys, self._at = np.insert(self._keys, where, keys), np.insert(self._at, where, at)
 
