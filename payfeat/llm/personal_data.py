@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payfeat.llm.textbytes import steps
+
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 6
 TRAIN_STRETCHES = 1500
@@ -199,8 +201,8 @@ def fit_field(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Weights trained on a bounded, hash-ordered sample of stretches from ``docs``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [t[w[0][0] : w[-1][1]] for t in batch.column(0).to_pylist() for w in stretches(t)]
+        for part in (p for batch in batches for p in steps(batch, "text")):
+            made = [t[w[0][0] : w[-1][1]] for t in part.column(0).to_pylist() for w in stretches(t)]
             yield pa.RecordBatch.from_arrays([pa.array([m for m in made if m], pa.string())], ["stretch"])
 
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
@@ -217,9 +219,9 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray, doc_id: str = "doc_
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("base", pa.bool_())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [[dict(zip(("kind", "start", "end", "base"), s)) for s in all_spans(t, weights)] if t else [] for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, span)], ["doc_id", "spans"])
+        for part in (p for batch in batches for p in steps(batch, "text")):
+            rows = [[dict(zip(("kind", "start", "end", "base"), s)) for s in all_spans(t, weights)] if t else [] for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, span)], ["doc_id", "spans"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"doc_id {kind}, spans array<struct<kind:string,start:bigint,end:bigint,base:boolean>>"
@@ -241,9 +243,9 @@ def redacted_documents(docs: DataFrame, weights: np.ndarray, text: str = "text")
     """``docs`` with all personal data in ``text`` replaced; rows, columns and null texts stay."""
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(text)
-            new = [redact(t, weights) if t else t for t in batch.column(at).to_pylist()]
-            yield batch.set_column(at, batch.schema.field(at), pa.array(new, batch.schema.field(at).type))
+        for part in (p for batch in batches for p in steps(batch, text)):
+            at = part.schema.get_field_index(text)
+            new = [redact(t, weights) if t else t for t in part.column(at).to_pylist()]
+            yield part.set_column(at, part.schema.field(at), pa.array(new, part.schema.field(at).type))
 
     return docs.mapInArrow(replace, docs.schema)
