@@ -34,6 +34,8 @@ LONGEST_MATCH = 4
 VERIFY_COST = 8.0
 CROWD_ROWS = 32
 BLOCK_ROWS = 1024
+STRIP_ROWS = 128
+COLUMNS = 1024
 _SEEDS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -69,8 +71,8 @@ def frequency_levels(docs: DataFrame, text: str, width: int) -> np.ndarray:
         total = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for part in steps(batch, text):
-                sets = ngram_sets(part.column(0), width)
-                np.add(total, np.bincount(_slot(np.concatenate(sets)), minlength=SLOTS).astype(np.uint32), out=total)
+                slots, found = np.unique(_slot(np.concatenate(ngram_sets(part.column(0), width))), return_counts=True)
+                total[slots] += found.astype(np.uint32)
         if total.any():
             for k, part in enumerate(total.reshape(CHUNKS, -1)):
                 yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["chunk", "counts"])
@@ -162,31 +164,40 @@ def verified(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: i
     return joined.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
 
 
+def strips(rows: int) -> list[slice]:
+    """Consecutive slices of a matrix's rows, so that intermediate results stay small."""
+    return [slice(a, a + STRIP_ROWS) for a in range(0, rows, STRIP_ROWS)]
+
+
 def _local_links(width: int, percent: int):
     """For two blocks of a crowd, a link from each row to the smallest id it reaches over similar pairs."""
 
     def link(key: tuple, rows: pa.Table) -> pa.Table:
         ids, block = rows["id"].to_numpy(), rows["part"].to_numpy()
-        sets = ngram_sets(rows["text"], width)
-        grams, place, rows_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        texts = (part for batch in rows.select(["text"]).to_batches() for part in steps(batch, "text"))
+        sets = [grams for part in texts for grams in ngram_sets(part.column(0), width)]
         size = np.array([len(x) for x in sets])
-        owner = np.repeat(np.arange(len(sets)), size)
-        common = np.flatnonzero(rows_with > 1)
-        column = np.full(len(grams), -1)
-        column[common] = np.arange(len(common)) % 4096
+        _, place, rows_with = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = rows_with[place] > 1
+        owner, column = np.repeat(np.arange(len(sets)), size)[shared], (np.cumsum(rows_with > 1) - 1)[place[shared]]
         both = np.zeros((len(sets), len(sets)), np.float32)
-        for a in range(0, len(common), 4096):
-            own = (place >= common[a]) & (place <= common[min(a + 4096, len(common)) - 1]) & (column[place] >= 0)
-            holds = np.zeros((len(sets), min(4096, len(common) - a)), np.float32)
-            holds[owner[own], column[place[own]]] = 1
-            both += holds @ holds.T
-        similar = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-        if key[-1].as_py() != key[-2].as_py():
-            similar &= block[:, None] != block[None, :]
+        for a in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+            own = (column >= a) & (column < a + COLUMNS)
+            holds = np.zeros((len(sets), COLUMNS), np.float32)
+            holds[owner[own], column[own] - a] = 1
+            for strip in strips(len(sets)):
+                both[strip] += holds[strip] @ holds.T
+        similar = np.zeros(both.shape, bool)
+        for strip in strips(len(sets)):
+            similar[strip] = 100 * both[strip] >= percent * (size[strip, None] + size[None, :] - both[strip])
+            if key[-1].as_py() != key[-2].as_py():
+                similar[strip] &= block[strip, None] != block[None, :]
+        del both
         np.fill_diagonal(similar, False)
         low = ids
         while True:
-            near = np.minimum(low, np.where(similar, low[None, :], np.iinfo(np.int64).max).min(axis=1))
+            reached = [np.where(similar[strip], low[None, :], np.iinfo(np.int64).max).min(axis=1) for strip in strips(len(sets))]
+            near = np.minimum(low, np.concatenate(reached))
             if np.array_equal(near, low):
                 break
             low = near
