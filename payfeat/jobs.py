@@ -42,6 +42,10 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, _path(data_dir, "scored_rows"), schemas.SCORED_ROWS)
 
 
+def terminal_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_declared(spark, _path(data_dir, "terminal_log"), schemas.TERMINAL_LOG)
+
+
 def payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, _path(data_dir, "payment_feed"), schemas.PAYMENT_FEED)
 
@@ -112,6 +116,11 @@ def label_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.label_base_rate(payments(spark, data_dir), snapshot_dates(spark, data_dir))
 
 
+def top_group_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the three reciprocal-rank scores, added up, name a group that the client pays next."""
+    return training.top_group_hits(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.late_arrival_profile(payments(spark, data_dir), snapshot_dates(spark, data_dir))
 
@@ -158,6 +167,11 @@ def lagged_group_ranks_from_payments(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def terminal_group_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lagged group ranks for every payment of the card-terminal log."""
+    return ranks.ranks_in_log(terminal_log(spark, data_dir), "entry_id", "payer_id", "category", "amount", "paid_at")
+
+
 # --- payment log and reports ----------------------------------------------------------
 
 
@@ -310,6 +324,15 @@ def elimination_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.elimination_path(feature_matrix(spark, data_dir))
 
 
+def elimination_path_by_threes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive elimination that drops three features a round and ends at the minimum."""
+    return model_jobs.elimination_path(feature_matrix(spark, data_dir), step=3)
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.rolling_backtest(feature_matrix(spark, data_dir))
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
 

@@ -2,7 +2,8 @@
 
 With n rows ordered by the order columns, k splits and s = n div (k + 1), fold i (0-based)
 tests the s rows from position n - (k - i) * s and trains on every earlier position. The
-first n - k * s positions are never tested. Positions come from ``ordered_index`` (range
+first n - k * s positions are never tested. The test size can also be given, a gap of rows can be left
+out before each test block, and training can be limited to the latest rows. Positions come from ``ordered_index`` (range
 partitions with running offsets), so ordering the rows needs no single-task sort, even
 when one time value holds a large share of the rows.
 """
@@ -23,22 +24,33 @@ class Folds:
     n: int
     k: int
     size: int
+    gap: int = 0
+    max_train_size: int | None = None
 
     def test_start(self, i: int) -> int:
         return self.n - (self.k - i) * self.size
 
+    def train_start(self, i: int) -> int:
+        """First training position of fold ``i``: 0 unless ``max_train_size`` cuts it short."""
+        end = self.test_start(i) - self.gap
+        return 0 if self.max_train_size is None else max(0, end - self.max_train_size)
+
     def bounds(self):
         """(fold, train_end, test_start, test_end) with half-open position ranges."""
-        return [(i, self.test_start(i), self.test_start(i), self.test_start(i) + self.size) for i in range(self.k)]
+        starts = [(i, self.test_start(i)) for i in range(self.k)]
+        return [(i, start - self.gap, start, start + self.size) for i, start in starts]
 
 
-def plan_folds(n: int, k: int) -> Folds:
+def plan_folds(n: int, k: int, test_size: int | None = None, gap: int = 0, max_train_size: int | None = None) -> Folds:
+    """Folds over ``n`` rows; without ``test_size`` a test block has n div (k + 1) rows."""
     if k < 2:
         raise ValueError("need at least 2 splits")
-    s = n // (k + 1)
-    if s == 0:
+    if gap < 0 or (max_train_size is not None and max_train_size < 1):
+        raise ValueError("gap must not be negative and max_train_size must be at least 1")
+    s = n // (k + 1) if test_size is None else test_size
+    if s < 1 or n - k * s - gap < 1:
         raise ValueError(f"{n} rows cannot make {k} folds")
-    return Folds(n, k, s)
+    return Folds(n, k, s, gap, max_train_size)
 
 
 def with_position(df: DataFrame, order_time: str, tiebreak: str, name: str = "position") -> DataFrame:

@@ -4,7 +4,7 @@ Procedure (Guyon et al., Machine Learning 2002, with expanding-window folds): sc
 current feature set by the unweighted mean of its fold scores, fit on all rows, drop the
 ``step`` least important features (on a tie the earlier candidate goes first), repeat down
 to ``min_features``; the chosen set has the highest mean score, a tie going to the larger
-set. The chosen set is the one that was scored, so nothing is refitted.
+set. The score is one of ``SCORES``, all of them better when greater. The chosen set is the one that was scored, so nothing is refitted.
 
 Everything runs as Spark jobs over one encoded matrix, checkpointed once to the cluster's
 checkpoint folder: categorical columns are indexed with ``StringIndexer`` (code-point order,
@@ -21,7 +21,7 @@ the scores are therefore somewhat optimistic.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -39,6 +39,7 @@ from payfeat.operators import metrics
 from payfeat.sources import work_root
 
 INDEX_SUFFIX = "_index"
+SCORES = ("roc_auc", "neg_rmse", "accuracy", "neg_log_loss")
 
 
 class UndefinedScore(ValueError):
@@ -105,8 +106,12 @@ def prepare(
     position: str | None = None,
     fill: dict[str, float] | None = None,
     keep: Sequence[str] = (),
+    plan_folds: Callable[[int], folds_op.Folds] | None = None,
 ) -> Encoded:
-    """Encode, assemble, number rows by time and checkpoint the matrix once."""
+    """Encode, assemble, number rows by time and checkpoint the matrix once.
+
+    ``plan_folds`` makes the folds from the number of rows, for other splits than ``n_splits``
+    equal expanding ones."""
     candidates = list(candidates)
     categorical = [c for c in candidates if c in set(categorical)]
     numeric = [c for c in candidates if c not in categorical]
@@ -137,7 +142,7 @@ def prepare(
         candidates,
         {c: i for i, c in enumerate(candidates)},
         categorical,
-        folds_op.plan_folds(n, n_splits),
+        plan_folds(n) if plan_folds else folds_op.plan_folds(n, n_splits),
         max(sizes + [2]),
     )
 
@@ -164,15 +169,31 @@ def fit(enc: Encoded, features: Sequence[str], rows: DataFrame | None = None, es
 
 
 def predict(model, enc: Encoded, features: Sequence[str], rows: DataFrame) -> DataFrame:
-    """Rows with ``probability`` of label 1 and the 0/1 ``prediction``."""
+    """Rows with ``probability`` of label 1 and the 0/1 ``prediction``; a regressor gives only its ``prediction``."""
     scored = model.transform(_subset(enc, features, rows))
+    kept = [c for c in rows.columns if c != "features"]
+    if "probability" not in scored.columns:
+        return scored.select(*kept, "prediction")
     return scored.select(
-        *[c for c in rows.columns if c != "features"],
+        *kept,
         vector_to_array(F.col("probability"))[1].alias("probability"),
         F.col("prediction").cast("int").alias("prediction"),
     )
 
 
+def score_rows(scored: DataFrame, score: str) -> float | None:
+    """One of ``SCORES`` over all rows of ``predict``; null where it is undefined."""
+    if score not in SCORES:
+        raise ValueError(f"unknown score {score!r}, expected one of {', '.join(SCORES)}")
+    rows = scored.withColumn("_g", F.lit(0))
+    if score == "roc_auc":
+        return metrics.roc_auc(rows, ["_g"], label="_label").first()["auc"]
+    if score == "neg_rmse":
+        return metrics.neg_rmse(rows, ["_g"], label="_label").first()["neg_rmse"]
+    found = metrics.classification_metrics(rows, ["_g"], label="_label").first()
+    return found["accuracy"] if score == "accuracy" else -found["log_loss"]
+
+
 def _block(enc: Encoded, lo: int, hi: int | None) -> DataFrame:
     cond = F.col("_position") >= lo
     if hi is not None:
@@ -186,16 +207,17 @@ def _check_classes(rows: DataFrame, what: str) -> None:
         raise UndefinedScore(f"{what} holds one class only: the score is undefined")
 
 
-def _fold_job(enc: Encoded, features: Sequence[str], estimator: Estimator | None, b) -> dict:
+def _fold_job(enc: Encoded, features: Sequence[str], estimator: Estimator | None, score: str, b) -> dict:
     i, train_end, lo, hi = b
-    train = _block(enc, 0, train_end)
+    first = enc.folds.train_start(i)
+    train = _block(enc, first, train_end)
     test = _block(enc, lo, hi)
     model = fit(enc, features, train, estimator)
     scored = predict(model, enc, features, test)
-    auc = metrics.roc_auc(scored.withColumn("_g", F.lit(0)), ["_g"], "probability", "_label").first()["auc"]
-    if auc is None:
-        raise UndefinedScore(f"fold {i}: ROC AUC is undefined")
-    return {"fold": i, "train_rows": train_end, "test_rows": hi - lo, "auc": float(auc)}
+    value = score_rows(scored, score)
+    if value is None:
+        raise UndefinedScore(f"fold {i}: {score} is undefined")
+    return {"fold": i, "train_rows": train_end - first, "test_rows": hi - lo, "score": float(value)}
 
 
 def _importance_job(enc: Encoded, features: Sequence[str], estimator: Estimator | None) -> list[tuple[str, float]]:
@@ -211,23 +233,30 @@ def check_test_blocks(enc: Encoded) -> None:
 
 
 def score_round(
-    enc: Encoded, features: Sequence[str], estimator: Estimator | None = None, with_importances: bool = False
+    enc: Encoded,
+    features: Sequence[str],
+    estimator: Estimator | None = None,
+    with_importances: bool = False,
+    score: str = "roc_auc",
 ) -> tuple[list[dict], list[tuple[str, float]] | None]:
     """Fold scores of ``features`` and, optionally, importances from a fit on all rows; the
     fits are independent and run as concurrent Spark jobs."""
     bounds = enc.folds.bounds()
     with ThreadPoolExecutor(max_workers=len(bounds) + 1) as pool:
-        fold_futures = [pool.submit(_fold_job, enc, features, estimator, b) for b in bounds]
+        fold_futures = [pool.submit(_fold_job, enc, features, estimator, score, b) for b in bounds]
         imp_future = pool.submit(_importance_job, enc, features, estimator) if with_importances else None
         scores = [f.result() for f in fold_futures]
         imp = imp_future.result() if imp_future else None
     return scores, imp
 
 
-def fold_scores(enc: Encoded, features: Sequence[str], estimator: Estimator | None = None) -> list[dict]:
-    """Per fold: train and test rows and the test block's ROC AUC; fails on a one-class block."""
-    check_test_blocks(enc)
-    return score_round(enc, features, estimator)[0]
+def fold_scores(
+    enc: Encoded, features: Sequence[str], estimator: Estimator | None = None, score: str = "roc_auc"
+) -> list[dict]:
+    """Per fold: train and test rows and the test block's ``score``; ROC AUC fails on a one-class block."""
+    if score == "roc_auc":
+        check_test_blocks(enc)
+    return score_round(enc, features, estimator, score=score)[0]
 
 
 def importances(enc: Encoded, features: Sequence[str], estimator: Estimator | None = None) -> list[tuple[str, float]]:
@@ -240,6 +269,7 @@ def elimination_path(
     min_features: int = 1,
     step: int = 1,
     estimator: Estimator | None = None,
+    score: str = "roc_auc",
 ) -> list[dict]:
     """The scored path: one entry per size with ``n_features``, ``features`` (candidate
     order), ``mean_score`` and ``chosen``. A last step that would pass the minimum is cut
@@ -248,13 +278,14 @@ def elimination_path(
         raise ValueError("step must be at least 1")
     if not 1 <= min_features <= len(enc.candidates):
         raise ValueError("min_features must lie between 1 and the number of candidates")
-    check_test_blocks(enc)
+    if score == "roc_auc":
+        check_test_blocks(enc)
     features = list(enc.candidates)
     path = []
     while True:
         last = len(features) <= min_features
-        scores, imp = score_round(enc, features, estimator, with_importances=not last)
-        mean = sum(s["auc"] for s in scores) / len(scores)
+        scores, imp = score_round(enc, features, estimator, not last, score)
+        mean = sum(s["score"] for s in scores) / len(scores)
         path.append({"n_features": len(features), "features": list(features), "mean_score": mean})
         if last:
             break

@@ -19,7 +19,7 @@ date counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeat.functions import reciprocal_rank, whole_days
@@ -220,6 +220,29 @@ def label_base_rate(payments: DataFrame, dates: DataFrame | Calendar, lookback_d
     )
 
 
+def top_group_hits(payments: DataFrame, dates: DataFrame | Calendar) -> DataFrame:
+    """Per distinct snapshot date: how often clients pay their top group within the label horizon.
+
+    A client's top groups have its highest sum of the three reciprocal-rank scores (sums less than
+    1e-12 apart are equal). A date without training rows has zero counts and a null rate.
+    """
+    cal = _as_calendar(dates)
+    fused = training_set(payments, cal).withColumn("_fused", F.col("sum_score") + F.col("freq_score") + F.col("recency_score"))
+    best = F.max("_fused").over(Window.partitionBy("client_id", "target_date"))
+    per_client = fused.withColumn("_top", best - F.col("_fused") < 1e-12).groupBy("client_id", "target_date").agg(
+        F.max("target").alias("pays"), F.max(F.when(F.col("_top"), F.col("target"))).alias("hit")
+    )
+    per_date = per_client.groupBy("target_date").agg(
+        F.count("*").alias("clients"), F.sum("pays").alias("paying_clients"), F.sum("hit").alias("hits")
+    )
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return cal.dates.join(per_date, "target_date", "left").select(
+        "target_date",
+        *map(count, ["clients", "paying_clients", "hits"]),
+        F.when(F.col("paying_clients") > 0, F.col("hits") / F.col("paying_clients")).alias("hit_rate"),
+    )
+
+
 def late_arrival_profile(payments: DataFrame, dates: DataFrame | Calendar, lookback_days: int = 180) -> DataFrame:
     """Per distinct snapshot date: history rows, those loaded only after T, their share and
     the longest whole-day delay from event to load among them."""

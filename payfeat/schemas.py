@@ -45,6 +45,16 @@ PAYMENT_PROFILES = T.StructType(
     ]
 )
 
+TERMINAL_LOG = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("payer_id", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("amount", T.DecimalType(18, 2)),
+        T.StructField("paid_at", T.TimestampNTZType()),
+    ]
+)
+
 FEATURE_MATRIX = T.StructType(
     [
         T.StructField("row_id", T.LongType()),

@@ -1,9 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from payfeat.plans import selection
+from payfeat.operators.folds import plan_folds
+from payfeat.plans import model_jobs, selection
 
 
 def test_next_features_breaks_ties_by_candidate_order():
@@ -75,7 +77,7 @@ def test_fold_scores_follow_the_fold_laws_and_score_held_out_rows(spark):
         (i, (i + 1) * s + (n - 4 * s), s) for i in range(3)
     ]
     # The label follows ``sig`` on 16 of 17 rows, so held-out rows are ranked well.
-    assert all(r["auc"] > 0.85 for r in scores)
+    assert all(r["score"] > 0.85 for r in scores)
     # Fold 0 again by hand: fit on the first block only, rank its test block by brute force.
     _, train_end, lo, hi = enc.folds.bounds()[0]
     train = enc.frame.where(F.col("_position") < train_end)
@@ -83,7 +85,7 @@ def test_fold_scores_follow_the_fold_laws_and_score_held_out_rows(spark):
     model = selection.fit(enc, enc.candidates, train, est)
     scored = selection.predict(model, enc, enc.candidates, test).collect()
     assert len(scored) == s
-    assert _brute_auc([(r["probability"], int(r["_label"])) for r in scored]) == pytest.approx(scores[0]["auc"])
+    assert _brute_auc([(r["probability"], int(r["_label"])) for r in scored]) == pytest.approx(scores[0]["score"])
 
 
 def test_importances_sum_to_one_and_favour_the_signal(spark):
@@ -92,3 +94,31 @@ def test_importances_sum_to_one_and_favour_the_signal(spark):
     assert list(imp) == ["sig", "noise", "gappy", "cat"]
     assert sum(imp.values()) == pytest.approx(1.0)
     assert max(imp, key=imp.get) == "sig"
+
+
+def test_fold_plan_with_gap_test_size_and_training_limit():
+    f = plan_folds(100, 3, test_size=10, gap=5, max_train_size=70)
+    assert f.bounds() == [(0, 65, 70, 80), (1, 75, 80, 90), (2, 85, 90, 100)]
+    assert [f.train_start(i) for i in range(3)] == [0, 5, 15]
+    with pytest.raises(ValueError):
+        plan_folds(100, 3, test_size=32, gap=4)
+
+
+def test_scores_by_name_and_a_regressor(spark):
+    enc = selection.prepare(_matrix(spark), ["sig", "noise"], [], "label", "obs_time", "row_id", 3)
+    est = selection.default_estimator(max_iter=3, max_depth=2)
+    exact = selection.fold_scores(enc, ["sig"], est, score="accuracy")
+    error = selection.fold_scores(enc, ["sig"], est, score="neg_rmse")
+    for a, e in zip(exact, error):
+        assert a["score"] == pytest.approx(1 - e["score"] ** 2) and a["score"] > 0.8
+    path = selection.elimination_path(enc, estimator=GBTRegressor(maxIter=3, maxDepth=2, seed=1), score="neg_rmse")
+    assert [p["features"] for p in path] == [["sig", "noise"], ["sig"]]
+    assert all(-0.5 < p["mean_score"] < 0 for p in path)
+    with pytest.raises(ValueError):
+        selection.fold_scores(enc, ["sig"], est, score="unknown")
+
+
+def test_recent_past_folds_train_on_half_the_rows_at_most():
+    f = model_jobs.recent_past_folds(200)
+    assert f.bounds() == [(i, 95 + 20 * i, 100 + 20 * i, 120 + 20 * i) for i in range(5)]
+    assert [f.train_start(i) for i in range(5)] == [0, 15, 35, 55, 75]

@@ -145,3 +145,27 @@ def test_batched_union_rejects_empty_batches(spark):
     p = payments_df(spark, GOLDEN)
     with pytest.raises(ValueError):
         training.training_set_in_batches(p, dates_df(spark, ["2024-07-01 00:00:00"]), batch_months=0)
+
+
+def test_top_group_hits(spark):
+    p = payments_df(
+        spark,
+        [
+            (1, "A", 1, 90, "2024-06-30"),  # top group of client 1, paid again
+            (1, "B", 2, 10, "2024-06-01"),
+            (1, "A", 3, 5, "2024-07-02"),
+            (2, "A", 4, 90, "2024-06-30"),  # client 2 pays its other group
+            (2, "B", 5, 10, "2024-06-01"),
+            (2, "B", 6, 5, "2024-07-02"),
+            (3, "A", 7, 5, "2024-06-02"),  # client 3 pays nothing
+            (4, "A", 8, 5, "2024-06-02"),  # both groups of client 4 are top
+            (4, "B", 9, 5, "2024-06-02"),
+            (4, "B", 10, 5, "2024-07-06"),
+        ],
+    )
+    got = rows_by(training.top_group_hits(p, dates_df(spark, ["2024-07-01", "2020-01-01", "2024-07-01"])), "target_date")
+    assert len(got) == 2
+    some, none = got[(dt.datetime(2024, 7, 1),)], got[(dt.datetime(2020, 1, 1),)]
+    assert (some["clients"], some["paying_clients"], some["hits"]) == (4, 3, 2)
+    assert some["hit_rate"] == pytest.approx(2 / 3)
+    assert (none["clients"], none["paying_clients"], none["hits"], none["hit_rate"]) == (0, 0, 0, None)
