@@ -10,11 +10,18 @@ straight into partial aggregation. Long calendars would make every event probe e
 so beyond ``nested_loop_limit`` dates both sides are keyed by a time bucket of the window's
 width and joined on it: an event then probes only the dates of at most two buckets.
 Beyond ``broadcast_limit`` dates the calendar is shuffled instead of broadcast.
+
+Aggregates over windows need no such pairs of rows and dates. The windows' edges cut time into
+intervals that lie wholly inside or outside any window, so rows are aggregated per interval first
+(``with_edges_before``) and only those aggregates are spread over the dates (``window_intervals``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +50,43 @@ def calendar(dates: DataFrame, col: str = "target_date") -> Calendar:
     return Calendar(d, int(row["n"]), row["lo"], row["hi"])
 
 
+def _with_checked_size(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= BROADCAST_LIMIT else table
+
+
+def with_edges_before(rows: DataFrame, ts: Column, edges: Sequence[datetime], name: str) -> DataFrame:
+    """``rows`` with ``name``: how many of the distinct ``edges`` lie before ``ts``.
+
+    A table with one row per day between the edges answers this with one lookup per row. Times on
+    days outside it, and null times, get null.
+    """
+    inside: dict = {}
+    for e in sorted(edges):
+        inside.setdefault(e.date(), []).append(e)
+    span = (max(inside) - min(inside)).days + 1 if inside else 0
+    days_between = [min(inside) + timedelta(days=k) for k in range(span)]
+    before = accumulate((len(inside.get(d, [])) for d in days_between), initial=0)
+    table = [(d, n, inside.get(d, [])) for d, n in zip(days_between, before)]
+    by_day = rows.sparkSession.createDataFrame(table, "_day date, _before int, _inside array<timestamp_ntz>")
+    found = rows.join(_with_checked_size(by_day, len(table)), F.to_date(ts) == F.col("_day"), "left")
+    count = F.col("_before") + F.size(F.filter("_inside", lambda e: e < ts))
+    return found.withColumn(name, count).drop("_day", "_before", "_inside")
+
+
+def window_intervals(spark, dates: Sequence[datetime], edges: Sequence[datetime], lo_days: int, hi_days: int) -> DataFrame:
+    """Intervals of each date's window (T + lo, T + hi]: ``target_date``, ``_date_no`` (its position among
+    the dates), ``_interval`` (as numbered by ``with_edges_before``) and ``_past``, true up to T."""
+    number = {e: k for k, e in enumerate(sorted(edges))}
+    table = [
+        (t, k, number[t + timedelta(days=lo_days)] + 1, number[t], number[t + timedelta(days=hi_days)])
+        for k, t in enumerate(sorted(dates))
+    ]
+    spans = spark.createDataFrame(table, "target_date timestamp_ntz, _date_no int, _first int, _now int, _last int")
+    spans = spans.withColumn("_interval", F.explode(F.sequence("_first", "_last")))
+    spans = spans.select("target_date", "_date_no", "_interval", (F.col("_interval") <= F.col("_now")).alias("_past"))
+    return _with_checked_size(spans, sum(last - first + 1 for _, _, first, _, last in table))
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when the input has fewer partitions.
 

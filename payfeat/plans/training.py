@@ -3,12 +3,11 @@ history (T - lookback, T], the amount total, payment count and recency, their ra
 the client's groups, reciprocal-rank scores 1 / (rank + k) and a label saying whether the
 group is paid again within (T, T + horizon].
 
-Plan: one scan of the payment log, bounded to the calendar's reach, is paired with the
-broadcast calendar over the combined interval (T - lookback, T + horizon]; one grouped
-aggregate with conditional sums then yields features and label together. The aggregate is
-partial (map-side) on (client, T, group), so a very busy client is combined inside each
-scan task before anything is shuffled. The ranks are windows over (client, T), taken after
-aggregation, where each partition has one row per group.
+Plan: one scan of the payment log, bounded to the calendar's reach, is aggregated per client, group
+and interval between window edges; the aggregate is partial (map-side), so a very busy client is
+combined inside each scan task before anything is shuffled. What is left, at most one row per group
+and interval of a client, is partitioned by client and only then spread over the snapshots. The
+grouping per snapshot and the rank windows over (client, T) reuse that partitioning.
 
 Rules kept from the original job: an event exactly at T is history, exactly at T - lookback
 is not, exactly at T + horizon is a label; null clients, groups and times take no part;
@@ -19,12 +18,14 @@ date counts once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeat.functions import reciprocal_rank, whole_days
 from payfeat.operators.ranking import min_rank
-from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates
+from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, window_intervals, with_edges_before
 
 KEYS = ["client_id", "target_date", "group_id"]
 
@@ -96,22 +97,40 @@ def group_features(
     With ``known_at_snapshot`` a row is history of T only if it was also loaded by T
     (``loaded_at <= T``); the label still uses every row of the horizon.
     """
-    extra = ["loaded_at"] if known_at_snapshot else []
-    p = usable_payments(payments, extra)
+    cal = _as_calendar(dates)
+    times = [r["target_date"] for r in cal.dates.collect()]
     hi = horizon_days if with_label else 0
-    pairs = pair_with_dates(p, _as_calendar(dates), -lookback_days, hi)
+    edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, hi)}
+    p = usable_payments(payments, ["loaded_at"] if known_at_snapshot else [])
+    reach = (F.col("event_ts") > F.lit(min(edges))) & (F.col("event_ts") <= F.lit(max(edges))) if edges else F.lit(False)
+    p = with_edges_before(p.where(reach), F.col("event_ts"), edges, "_interval")
+    by = ["client_id", "group_id", "_interval"]
+    if known_at_snapshot:
+        # Number of the first date that knows a row; null if none does.
+        first, last = (F.lit(x).cast("timestamp_ntz") for x in (min(times, default=None), max(times, default=None)))
+        loaded = F.when(F.col("loaded_at") <= last, F.greatest("loaded_at", first))
+        p = with_edges_before(p.withColumn("_loaded", loaded), F.col("_loaded"), times, "_known")
+        by.append("_known")
+    per_interval = p.groupBy(*by).agg(
+        F.sum("amount").alias("_total"),
+        F.count("event_id").alias("_events"),
+        F.max("event_ts").alias("_latest"),
+    )
+    # At most one row per group and interval is left of a client, so the dates and ranks can stay with it.
+    spans = window_intervals(payments.sparkSession, times, edges, -lookback_days, hi)
+    pairs = per_interval.repartition("client_id").join(spans, "_interval")
     t = F.col("target_date")
-    in_hist = F.col("event_ts") <= t
+    in_hist = F.col("_past")
     if known_at_snapshot:
-        in_hist = in_hist & (F.col("loaded_at") <= t)
+        in_hist = in_hist & (F.col("_known") <= F.col("_date_no"))
     aggs = [
         F.count_if(in_hist).alias("_hist_rows"),
-        F.sum(F.when(in_hist, F.col("amount"))).alias("total_amount"),
-        F.count(F.when(in_hist, F.col("event_id"))).alias("payment_count"),
-        F.max(F.when(in_hist, F.col("event_ts"))).alias("last_payment_date"),
+        F.sum(F.when(in_hist, F.col("_total"))).cast(per_interval.schema["_total"].dataType).alias("total_amount"),
+        F.coalesce(F.sum(F.when(in_hist, F.col("_events"))), F.lit(0)).alias("payment_count"),
+        F.max(F.when(in_hist, F.col("_latest"))).alias("last_payment_date"),
     ]
     if with_label:
-        aggs.append(F.max((F.col("event_ts") > t).cast("int")).alias("target"))
+        aggs.append(F.max((~F.col("_past")).cast("int")).alias("target"))
     g = pairs.groupBy(*KEYS).agg(*aggs).where(F.col("_hist_rows") > 0)
     total_type = g.schema["total_amount"].dataType
     out = [

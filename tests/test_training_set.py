@@ -169,3 +169,21 @@ def test_top_group_hits(spark):
     assert (some["clients"], some["paying_clients"], some["hits"]) == (4, 3, 2)
     assert some["hit_rate"] == pytest.approx(2 / 3)
     assert (none["clients"], none["paying_clients"], none["hits"], none["hit_rate"]) == (0, 0, 0, None)
+
+
+def test_snapshots_within_a_day_and_loads_at_the_edges(spark):
+    rows = [
+        (1, "A", 1, 10, "2024-06-30 09:00:00", "2024-07-01 06:00:00"),
+        (1, "A", 2, 20, "2024-07-01 06:00:00", "2024-07-01 18:30:00"),
+        (1, "A", 3, 40, "2024-07-01 06:00:01", "2024-07-01 06:00:01"),
+        (1, "A", 4, 80, "2024-07-06 18:30:00", "2025-01-01 00:00:00"),
+        (1, "A", 5, 160, "2024-01-03 06:00:00", "2024-01-03 06:00:00"),
+    ]
+    dates = dates_df(spark, ["2024-07-01 06:00:00", "2024-07-01 18:30:00"])
+    early, late = (dt.datetime(2024, 7, 1, 6), dt.datetime(2024, 7, 1, 18, 30))
+    found = lambda known: {
+        r["target_date"]: (int(r["total_amount"]), r["payment_count"], r["target"])
+        for r in training.training_set(payments_df(spark, rows), dates, known_at_snapshot=known).collect()
+    }
+    assert found(False) == {early: (30, 2, 1), late: (70, 3, 1)}
+    assert found(True) == {early: (10, 1, 1), late: (70, 3, 1)}
