@@ -7,13 +7,15 @@ tables or checkpoints keep them under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfeat import schemas
-from payfeat.operators import folds, lagged, metrics, profiling, sampling, trailing
+from payfeat.operators import drift, folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import model_jobs, ranks, reports, stored, training, training_selection
+from payfeat.plans import forecast, model_jobs, ranks, reports, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 from payfeat.sources.store import upsert_layout
 
@@ -54,8 +56,10 @@ def payment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """180-day history, 5-day label, k = 60 over the payment log and snapshot calendar."""
-    return training.training_set(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+    """180-day history, 5-day label, k = 60, written as a new Parquet table and read from there."""
+    p, d = _path(data_dir, "payments"), _path(data_dir, "snapshot_dates")
+    target = f"{table_path(spark, 'training_set', p, d)}/{uuid.uuid4().hex}"
+    return stored.training_set_roundtrip(payments(spark, data_dir), snapshot_dates(spark, data_dir), target)
 
 
 def training_set_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +233,12 @@ def payment_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid landed lines as typed payments, each line once."""
-    return feed.parse_feed(payment_feed(spark, data_dir))
+    """Valid landed lines as typed payments, each line once; they are added to the stored log of
+    parsed payments, and the invalid ones to the quarantine beside it."""
+    lines = payment_feed(spark, data_dir)
+    root = table_path(spark, "payment_feed", _path(data_dir, "payment_feed"))
+    feed.land_feed(lines, f"{root}/payments", f"{root}/quarantine")
+    return feed.parse_feed(lines)
 
 
 def payment_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +312,11 @@ def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- models over the feature matrix ----------------------------------------------------
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature moved, per snapshot, from everything before it."""
+    return drift.feature_drift(feature_matrix(spark, data_dir), model_jobs.NUMERIC)
+
+
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.encoded_columns(feature_matrix(spark, data_dir))
 
@@ -333,6 +346,11 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.rolling_backtest(feature_matrix(spark, data_dir))
 
 
+def next_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups each client is likely to pay within five days of the newest snapshot."""
+    return forecast.next_payment_groups(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
 

@@ -5,6 +5,7 @@
   each date is computed from the whole payment log, written whole and then committed, so a
   rerun after a stop builds only the dates not yet committed.
 * ``extend_training_set`` adds all missing dates of the calendar in one job.
+* Both also rebuild the dates whose history or label horizon has gained payments since.
 * ``upsert_payments`` merges the log into an ``UpsertTable`` in batches by load day, oldest
   first; a backlog can merge several consecutive days per step, which gives the same
   table because the latest load of each event wins whatever the grouping.
@@ -36,10 +37,11 @@ def _store(payments: DataFrame, dates: DataFrame, root: str) -> SnapshotStore:
     return SnapshotStore(payments.sparkSession, root, schema)
 
 
-def _pending(dates: DataFrame, done: set[str]) -> list[tuple[str, object]]:
+def _pending(payments: DataFrame, dates: DataFrame, done: dict[str, str]) -> list[tuple[str, object, str]]:
+    """Key, date and content digest of each date that is missing or was built from other payments."""
     d = dates.select("target_date").where(F.col("target_date").isNotNull()).distinct()
-    keyed = d.select(snapshot_key(F.col("target_date")).alias("k"), "target_date").collect()
-    return sorted((r["k"], r["target_date"]) for r in keyed if r["k"] not in done)
+    found = training.window_digests(payments, d).withColumn("k", snapshot_key(F.col("target_date"))).collect()
+    return sorted((r["k"], r["target_date"], r["digest"]) for r in found if done.get(r["k"]) != r["digest"])
 
 
 def build_snapshot_batches(payments: DataFrame, dates: DataFrame, root: str, max_batches: int | None = None) -> DataFrame:
@@ -48,26 +50,26 @@ def build_snapshot_batches(payments: DataFrame, dates: DataFrame, root: str, max
     ``max_batches`` stops after that many batches (a later call resumes).
     """
     store = _store(payments, dates, root)
-    pending = _pending(dates, store.complete())
+    pending = _pending(payments, dates, store.complete())
     spark = payments.sparkSession
-    for i, (key, t) in enumerate(pending):
+    for i, (key, t, digest) in enumerate(pending):
         if max_batches is not None and i >= max_batches:
             break
         one = spark.createDataFrame([(t,)], schemas.SNAPSHOT_DATES)
         rows = training.training_set(payments, calendar(one)).withColumn("snapshot", F.lit(key))
-        store.write(rows, [key])
+        store.write(rows, {key: digest})
     return store.read()
 
 
 def extend_training_set(payments: DataFrame, dates: DataFrame, root: str) -> DataFrame:
-    """Add every snapshot date the store lacks (or holds only partly) in one job; return the table."""
+    """Build every date the store lacks, holds only partly or built from other payments; return the table."""
     store = _store(payments, dates, root)
-    pending = _pending(dates, store.complete())
+    pending = _pending(payments, dates, store.complete())
     if pending:
         spark = payments.sparkSession
-        missing = spark.createDataFrame([(t,) for _, t in pending], schemas.SNAPSHOT_DATES)
+        missing = spark.createDataFrame([(t,) for _, t, _ in pending], schemas.SNAPSHOT_DATES)
         rows = training.training_set(payments, missing).withColumn("snapshot", snapshot_key(F.col("target_date")))
-        store.write(rows, [k for k, _ in pending])
+        store.write(rows, {k: digest for k, _, digest in pending})
     return store.read()
 
 

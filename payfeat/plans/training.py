@@ -145,6 +145,18 @@ def group_features(
     return g.select(*out)
 
 
+def window_digests(payments: DataFrame, dates: DataFrame, lookback_days: int = 180, horizon_days: int = 5) -> DataFrame:
+    """Per date (``target_date``): a ``digest`` of the payments in (T - lookback, T + horizon]."""
+    times = [r[0] for r in dates.collect()]
+    edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, horizon_days)}
+    p = with_edges_before(usable_payments(payments), F.col("event_ts"), edges, "_interval")
+    content = F.xxhash64("client_id", "group_id", "event_id", "amount", "event_ts").cast("decimal(20,0)")
+    per_interval = p.groupBy("_interval").agg(F.count("*").alias("_n"), F.sum(content).alias("_sum"))
+    spans = window_intervals(payments.sparkSession, times, edges, -lookback_days, horizon_days)
+    per_date = spans.join(per_interval, "_interval", "left").groupBy("target_date").agg(F.sum("_n").alias("n"), F.sum("_sum").alias("s"))
+    return per_date.select("target_date", F.concat_ws(":", F.col("n").cast("string"), F.col("s").cast("string")).alias("digest"))
+
+
 def add_ranks(features: DataFrame) -> DataFrame:
     """Ranks of each group within its (client, T): larger amount, larger count, fewer days first; ties 1, 1, 3."""
     part = ["client_id", "target_date"]
