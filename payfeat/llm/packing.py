@@ -22,6 +22,7 @@ from payfeat.llm.textbytes import steps
 from payfeat.llm.tokens import WordTokenizer
 
 END_OF_TEXT = 1
+STEP_BYTES = 1 << 20  # larger steps than elsewhere, as distinct words are encoded once a step
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -99,7 +100,7 @@ def pack_documents(
 
         for batch in batches:
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            for part in steps(batch, "text"):
+            for part in steps(batch, "text", STEP_BYTES):
                 tokens, first = tokenizer.encode(part.column("text"))
                 for doc, a, b in zip(part.column("doc_id").to_pylist(), first[:-1], first[1:]):
                     ids = np.append(tokens[a:b], np.uint32(END_OF_TEXT))

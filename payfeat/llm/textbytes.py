@@ -7,12 +7,13 @@ byte, so all words of a batch come from one running sum instead of a Python loop
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -32,6 +33,8 @@ LOWER_VALUES[65:91] = EXACT_VALUES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _powers: dict[int, np.ndarray] = {}
+# Only some C libraries have it; the others return freed memory by themselves.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -69,7 +72,10 @@ def steps(batch: pa.RecordBatch, column: str, limit: int = STEP_BYTES) -> Iterat
         end = max(row + 1, int(np.searchsorted(at, at[row] + limit, "right")) - 1)
         yield batch.slice(row, min(end, n) - row)
         row = end
+    # Spark keeps its Python processes between tasks, so freed memory is handed back to the system.
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def running_hash(data: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:

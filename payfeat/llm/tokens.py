@@ -10,7 +10,7 @@ import pyarrow as pa
 from payfeat.llm.textbytes import running_hash, span_hash, text_bytes, word_spans
 
 CACHED_WORDS = 400_000
-ENCODED_AT_ONCE = 8192
+ENCODED_AT_ONCE = 1024
 
 
 class WordTokenizer:
