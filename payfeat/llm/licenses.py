@@ -1,9 +1,9 @@
 """License statements in whole texts, found by ordered signature rules.
 
-One pass of built-in expressions. Texts without a keyword (``KEYWORDS``) are only counted. The
-rest are reduced to lower-cased words; wherever a word begins some rule, the next words are cut
-out, joined to the rules with that first word, and tested: first for the rule's own keyword,
-then against its pattern. Among overlapping detections a lower priority loses an equal span, and
+One pass of built-in expressions. Texts are reduced to lower-cased words; wherever a word begins
+some rule, the next words are cut out, joined to the rules with that first word, and tested: first
+for the rule's own keyword, then against its pattern. The rules' first words are the only filter,
+so no text that a rule can match is skipped. Among overlapping detections a lower priority loses an equal span, and
 a detection inside a longer one is dropped.
 """
 
@@ -19,7 +19,6 @@ from payfeat.llm.license_rules import Rule, rules
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
-KEYWORDS = f"(?i)licen[cs]e|cc{_GAP}by"
 CONTEXT_WORDS = 20
 
 
@@ -44,8 +43,7 @@ def license_statements(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     listed = rules()
     head = "(?:" + "|".join(sorted({r.head for r in listed})) + ")(?![^ ])"
     raw = F.coalesce(F.col(text), F.lit(""))
-    words = F.regexp_replace(F.translate(raw, _UPPER, _LOWER), _GAP, " ")
-    words = F.when(raw.rlike(KEYWORDS), F.concat(F.lit(" "), F.trim(words)))
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(raw, _UPPER, _LOWER), _GAP, " ")))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(doc_id).alias("doc_id"),

@@ -89,6 +89,19 @@ def test_license_phrases_and_rules(spark):
     assert [found[k].n_words for k in range(6)] == [0, 0, 0, 1, 2, 1]
 
 
+def test_license_statements_need_no_particular_word(spark):
+    texts = {
+        "Released under GPL v3": "gpl-3",
+        "distributed under the BSD 3-Clause": "bsd-3-clause",
+        "It is available under CC0.": "cc0-1",
+        "licensed under the MPL 2.0": "mpl-2",
+        "Licensed under Apache 2": "apache-2",
+    }
+    found = {r.doc_id: r for r in licenses.license_statements(documents(spark, list(texts))).collect()}
+    assert [found[k].labels for k in range(len(texts))] == list(texts.values())
+    assert all(r.score >= 0.9 for r in found.values())
+
+
 def test_personal_data_patterns_and_redaction(spark):
     # Addresses and numbers made up for this test.
     texts = [*ODD, "Mail jo.doe@example.org or +1 (555) 010-9999.", "é 10.0.0.255 10.0.0.256", "card 4111 1111 1111 1111, not 4111 1111 1111 1112"]
