@@ -19,7 +19,7 @@ from payfeat.llm.license_rules import Rule, rules
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
-CONTEXT_WORDS = 20
+CONTEXT_WORDS = 30
 
 
 def _rule_table(df: DataFrame, listed: list[Rule]) -> DataFrame:

@@ -102,6 +102,34 @@ def test_license_statements_need_no_particular_word(spark):
     assert all(r.score >= 0.9 for r in found.values())
 
 
+def test_license_notices_titles_and_own_texts(spark):
+    fsf = "as published by the Free Software Foundation, either version"
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy"
+    forms = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        f"modify it under the terms of the GNU General Public License {fsf} 3 of the License": "gpl-3",
+        f"modify it under the terms of the GNU Lesser General Public License {fsf} 2.1 of the License": "lgpl-2.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "MIT License\n\nCopyright (c) 2020 A": "mit",
+        f"{grant} of this software and associated documentation files": "mit",
+        f"{grant} of the Font Software": "ofl-1.1",
+        forms: "bsd",
+        f"{forms} ... materials provided with the distribution.\n3. Neither the name of": "bsd,bsd-3-clause",
+        f"{use}, provided that": "isc",
+        f"{use}. THE SOFTWARE": "0bsd",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "gpl-2",
+        "under version 3 of the GNU Affero General Public License": "agpl-3",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "The origin of this software must not be misrepresented": "zlib",
+        "subject to MIT approval; do what you want in the public domain": "",
+    }
+    found = {r.doc_id: r for r in licenses.license_statements(documents(spark, list(texts))).collect()}
+    assert {t: found[k].labels for k, t in enumerate(texts)} == texts
+
+
 def test_personal_data_patterns_and_redaction(spark):
     # Addresses and numbers made up for this test.
     texts = [*ODD, "Mail jo.doe@example.org or +1 (555) 010-9999.", "é 10.0.0.255 10.0.0.256", "card 4111 1111 1111 1111, not 4111 1111 1111 1112"]
