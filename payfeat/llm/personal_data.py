@@ -3,8 +3,9 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers. The field (Sarawagi and
 Cohen, 2004) adds spans that people write differently. It looks at stretches of neighbouring words
 with a digit or an at sign, scores whole candidate spans of up to ``LONGEST`` words, and a dynamic
-program picks boundaries and kinds together. It is trained on a bounded sample of stretches
-(``TRAIN_STRETCHES``), with the spans of the patterns as labels.
+program picks boundaries and kinds together. It is trained on distinct stretches, up to
+``KIND_STRETCHES`` with each kind of personal data and ``CLEAN_STRETCHES`` without any, with the
+spans of the patterns as labels.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeat.llm.textbytes import steps
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 6
-TRAIN_STRETCHES = 1500
+KIND_STRETCHES = 150
+CLEAN_STRETCHES = 900
 _TRIGGER = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -198,16 +200,22 @@ def all_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]
 
 
 def fit_field(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights trained on a bounded, hash-ordered sample of stretches from ``docs``."""
+    """Weights trained on a bounded sample of distinct stretches from ``docs``, the first by hash of
+    each kind and of those without personal data, so that copies do not crowd out any of them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in steps(batch, "text")):
-            made = [t[w[0][0] : w[-1][1]] for t in part.column(0).to_pylist() for w in stretches(t)]
-            yield pa.RecordBatch.from_arrays([pa.array([m for m in made if m], pa.string())], ["stretch"])
+            made = {t[w[0][0] : w[-1][1]] for t in part.column(0).to_pylist() for w in stretches(t)}
+            found = [(kind, m) for m in made if 0 < len(m) < 200 for kind in {k for k, _, _ in pattern_spans(m)} or {"none"}]
+            columns = [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "stretch"])
 
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    rows = rows.mapInArrow(cut, "stretch string").where("length(stretch) < 200")
-    return train_field([r[0] for r in rows.orderBy(F.xxhash64("stretch"), "stretch").limit(TRAIN_STRETCHES).collect()])
+    rows = rows.mapInArrow(cut, "kind string, stretch string").distinct()
+    rows = rows.withColumn("nth", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("stretch"), "stretch")))
+    # The first condition lets Spark drop all other rows before they are gathered by kind.
+    rows = rows.where(F.col("nth") <= CLEAN_STRETCHES).where((F.col("nth") <= KIND_STRETCHES) | (F.col("kind") == "none"))
+    return train_field([r[0] for r in rows.select("stretch").distinct().collect()])
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -146,6 +146,14 @@ def test_personal_data_patterns_and_redaction(spark):
     assert clean[n] == "Mail [EMAIL] or [PHONE]." and clean[0] is None and clean[6] == texts[6]
 
 
+def test_personal_data_sample_holds_every_kind_despite_copies(spark, monkeypatch):
+    # Addresses and numbers made up for this test.
+    kinds = ["jo.doe@example.org", "10.0.0.255", "4111 1111 1111 1111", "+1 (555) 010-9999", "1234"]
+    texts = [f"{k} a " * 2000 for k in kinds]
+    monkeypatch.setattr(personal_data, "train_field", sorted)
+    assert personal_data.fit_field(documents(spark, texts)) == sorted(kinds)
+
+
 def test_language_is_learned_from_labelled_texts(spark):
     parts = {"en": "the and ing tion with", "de": "der und ung sch mit", "fr": "les et eau oir avec", "es": "los y cion ado con"}
     rng, rows = random.Random(1), []
