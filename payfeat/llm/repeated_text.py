@@ -5,7 +5,9 @@ is filed under the string's *anchor*, the ``GRAM``-byte piece with the smallest
 on the string alone; equal strings therefore meet in one bucket. Neighbouring starts with one anchor
 form a run, so a bucket holds one row per run. Runs whose anchor is unique have no repeats, runs
 that are equal as a whole repeat everywhere; only buckets with different runs need sorting. They are
-sorted a few megabytes at a time. Long ties are settled by ranks of a difference cover (Burkhardt and
+sorted a few megabytes at a time; a bucket above ``BUCKET_BYTES`` is first split by the strings'
+distance to the anchor and a hash of the bytes they share, which equal strings have in common, down
+to single strings if need be (``BANDS``). Long ties are settled by ranks of a difference cover (Burkhardt and
 Kärkkäinen, 2003): positions 0, 1 and 3 of every 7 are ranked by doubling, and any other position
 needs a few explicit bytes besides the rank of the next covered one.
 """
@@ -26,6 +28,8 @@ GRAM = 64
 PERIOD = 7
 COVER = (0, 1, 3)
 BUCKET_BYTES = 1 << 21
+BANDS = (24, 1)
+SPLIT_RUNS = 1000
 _TO_COVER = np.array([min((c - r) % PERIOD for c in COVER) for r in range(PERIOD)])
 
 
@@ -71,6 +75,30 @@ def anchor_runs(column: pa.Array, length: int) -> dict[str, np.ndarray]:
     return {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in made.items()}
 
 
+def split_runs(pieces: list[bytes], left: np.ndarray, length: int, band: int) -> dict[str, np.ndarray]:
+    """Runs cut into shorter ones, of starts whose distances to the anchor fall into one band.
+
+    ``piece`` is the index of the run, the other columns are those of ``anchor_runs``, with ``lo`` and
+    ``hi`` counted from the run's first start. All strings of a band hold the same stretch around the
+    anchor, so its hash is the new ``anchor``; in bands of one distance it covers the whole string."""
+    sums = running_hash(np.frombuffer(b"".join(pieces), np.uint8))
+    size = np.array([len(p) for p in pieces], np.int64)
+    begin, count = np.cumsum(size) - size, size - length + 1
+    piece = np.repeat(np.arange(len(pieces)), count)
+    start = np.arange(len(piece)) - (np.cumsum(count) - count)[piece]
+    bands = (left[piece] - start) // band
+    new = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (bands[1:] != bands[:-1])])
+    lo, hi, piece, bands = start[new], start[np.r_[new[1:], len(start)] - 1], piece[new], bands[new]
+    at = begin[piece] + left[piece] - bands * band
+    shared = span_hash(sums, at, at + length - band + 1)
+    whole = span_hash(sums, begin[piece] + lo, begin[piece] + hi + length)
+    away = left[piece] - lo
+    return {
+        "piece": piece, "lo": lo, "hi": hi, "left": away,
+        "anchor": mix(shared + bands.astype(np.uint64)), "whole": mix(whole + away.astype(np.uint64)),
+    }
+
+
 def _classes(*keys: np.ndarray) -> np.ndarray:
     """Equal rank for equal combinations of keys below 2**32."""
     out = keys[0].astype(np.uint64)
@@ -188,14 +216,39 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([key, *made, *hashes], ["key", "lo", "hi", "left", "anchor", "whole"])
 
     found = rows.where(F.octet_length("text") >= length).select("key", "text")
-    found = found.mapInArrow(runs, "key bigint, lo int, hi int, left int, anchor bigint, whole bigint")
-    bucket, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
-    found = found.repartition("anchor").withColumn("rows", F.count("*").over(bucket)).where("rows > 1")
-    found = found.withColumn("mixed", F.min("whole").over(bucket) < F.max("whole").over(bucket))
-    found = found.withColumn("copies", F.count("*").over(same))
-    found = stored(found.withColumn("nth", F.row_number().over(same.orderBy("key", "lo"))).drop("rows"))
-
-    wanted = found.where("mixed and nth = 1").groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "left", "lo", "hi")).alias("runs"))
+    run_schema = "key bigint, lo int, hi int, left int, anchor bigint, whole bigint"
+
+    def filed(table: DataFrame) -> DataFrame:
+        """Runs whose anchor is not unique, with what else their bucket holds."""
+        bucket, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+        table = table.repartition("anchor").withColumn("rows", F.count("*").over(bucket)).where("rows > 1")
+        table = table.withColumn("mixed", F.min("whole").over(bucket) < F.max("whole").over(bucket))
+        table = table.withColumn("copies", F.count("*").over(same))
+        table = table.withColumn("nth", F.row_number().over(same.orderBy("key", "lo")))
+        size = F.sum(F.when(F.col("nth") == 1, F.col("hi") - F.col("lo") + length)).over(bucket)
+        return stored(table.withColumn("crowded", F.col("mixed") & (size > BUCKET_BYTES)).drop("rows"))
+
+    def by_key(table: DataFrame) -> DataFrame:
+        return table.where("nth = 1").groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "left", "lo", "hi")).alias("runs"))
+
+    def split(band: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (p for batch in batches for p in steps(batch, "text")):
+                made = [
+                    (key, r["lo"], r["left"], body_[r["lo"] : r["hi"] + length])
+                    for key, runs_, body_ in zip(*(part.column(c).to_pylist() for c in ("key", "runs")), part.column("text").cast(pa.binary()).to_pylist())
+                    for r in runs_
+                ]
+                for k in range(0, len(made), SPLIT_RUNS):
+                    key, lo, left, pieces = zip(*made[k : k + SPLIT_RUNS])
+                    r = split_runs(list(pieces), np.array(left, np.int64), length, band)
+                    first = np.array(lo, np.int64)[r["piece"]]
+                    ends = [pa.array(x.astype(np.int32)) for x in (first + r["lo"], first + r["hi"], r["left"])]
+                    hashes = [pa.array(r[c].astype(np.int64)) for c in ("anchor", "whole")]
+                    keys = pa.array(np.array(key, np.int64)[r["piece"]])
+                    yield pa.RecordBatch.from_arrays([keys, *ends, *hashes], ["key", "lo", "hi", "left", "anchor", "whole"])
+
+        return run
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,13 +264,22 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         keys = F.broadcast(table.select("key")) if small else table.select("key")
         return rows.join(keys, "key", "left_semi").join(table, "key")
 
-    pieces = with_text(stored(wanted)).dropDuplicates(["key"]).select("runs", "text")
+    found = level = filed(found.mapInArrow(runs, run_schema))
+    for band in BANDS:
+        crowded = level.where("crowded")
+        if crowded.isEmpty():
+            break
+        texts = with_text(stored(by_key(crowded))).dropDuplicates(["key"]).select("key", "runs", "text")
+        level = filed(texts.mapInArrow(split(band), run_schema))
+        found = found.unionByName(level)
+
+    pieces = with_text(stored(by_key(found.where("mixed and not crowded")))).dropDuplicates(["key"]).select("runs", "text")
     pieces = pieces.mapInArrow(cut, "anchor bigint, whole bigint, left int, piece binary")
     partial = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_buckets(length), "anchor bigint, whole bigint, from bigint, to bigint"
     )
     spans = found.where("copies > 1").select("key", F.col("lo").cast("long").alias("a"), (F.col("hi") + length).cast("long").alias("b"))
-    some = found.where("copies = 1 and mixed").join(partial, ["anchor", "whole"])
+    some = found.where("copies = 1 and mixed and not crowded").join(partial, ["anchor", "whole"])
     spans = spans.unionByName(some.select("key", (F.col("lo") + F.col("from")).alias("a"), (F.col("lo") + F.col("to") + length).alias("b")))
     spans = stored(spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("found")))
 

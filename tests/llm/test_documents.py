@@ -71,6 +71,29 @@ def test_repeated_text_matches_every_window(spark):
         assert r.n_bytes - sum(s.end - s.start for s in r.spans) == len(r.kept)
 
 
+def test_a_passage_in_many_surroundings_is_sorted_in_small_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 4000)
+    sort = repeated_text.repeated_starts
+
+    def watched(pieces, left, length):
+        (tmp_path / str(random.random())).write_text(str(sum(map(len, pieces))))
+        return sort(pieces, left, length)
+
+    monkeypatch.setattr(repeated_text, "repeated_starts", watched)
+    rng, length = random.Random(6), 100
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(130)
+    texts = [letters(60) + passage[rng.randrange(20) : 130 - rng.randrange(20)] + letters(60) for _ in range(300)]
+    seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    expected = {}
+    for k, t in enumerate(texts):
+        gone = {j for i in range(len(t) - length + 1) if seen[t[i : i + length]] > 1 for j in range(i, i + length)}
+        expected[k] = "".join(c for j, c in enumerate(t) if j not in gone)
+    found = repeated_text.without_repeats(documents(spark, texts), length=length).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == expected
+    assert max((int(p.read_text()) for p in tmp_path.iterdir()), default=0) <= 3 * 4000
+
+
 def test_license_phrases_and_rules(spark):
     texts = [
         *ODD,
