@@ -10,7 +10,7 @@ quotas. A shard then takes the next blocks in order, so no draw is used twice, a
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payfeat.llm.linking import stored
@@ -63,9 +63,20 @@ def mix_sources(
     reshared. A null or empty text has size 0 and is never taken. Rows that repeat an id count one
     by one; other columns are ignored. One row per source reaches the Spark driver.
     """
-    size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")).cast("long")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"))
-    rows = stored(rows.withColumn("h", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 32))))
+    plan = _mix_plan(docs, F.monotonically_increasing_id(), doc_id, text, source, weights, most_repeats, shards, seed)
+    return plan.drop("row", "h")
+
+
+def _mix_plan(
+    docs: DataFrame, row: Column, doc_id: str, text: str, source: str, weights: tuple[float, ...], most_repeats: int, shards: int, seed: int
+) -> DataFrame:
+    """``mix_sources`` with the key ``row`` of each input row and ``h``, its place in the seeded order.
+
+    The text counts towards the order, so rows without an id are mixed as well as others."""
+    body = F.coalesce(F.col(text), F.lit(""))
+    size = F.regexp_count(body, F.lit(r"\S+")).cast("long")
+    order = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id), body), F.lit(1 << 32))
+    rows = stored(docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), order.alias("h")))
     found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = np.array([r["size"] for r in found], float)
@@ -79,7 +90,7 @@ def mix_sources(
         (r["source"], int(r["size"]), float(t), int(round(t)) // max(1, r["size"]), int(round(t)) % max(1, r["size"]), int(b), [int(x) for x in c])
         for r, t, b, c in zip(found, target, blocks, bounds)
     ]
-    kind = docs.schema[source].dataType.simpleString()
+    kind = rows.schema["source"].dataType.simpleString()
     per_source = docs.sparkSession.createDataFrame(
         table, f"s {kind}, source_size long, target double, passes long, rest long, blocks long, bounds array<long>"
     )
@@ -88,7 +99,7 @@ def mix_sources(
     block = dealt.groupBy("s", "block").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("s").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block = block.select(F.col("s").alias("bs"), F.col("block").alias("b"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"))
-    inside = Window.partitionBy("s", "block").orderBy("h", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("s", "block").orderBy("h", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     dealt = dealt.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     dealt = dealt.join(block, F.col("s").eqNullSafe(F.col("bs")) & (F.col("block") == F.col("b")))
     last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("ahead") - F.col("before")))
@@ -102,6 +113,8 @@ def mix_sources(
         ),
     )
     return dealt.select(
+        "row",
+        "h",
         "doc_id",
         "size",
         "source_size",
@@ -114,13 +127,14 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each as often as it is taken, dealt
     to shards and shuffled within them. The one document per source that the target cuts keeps its
-    first words, joined by single spaces. Rows must have unique ids; rows without one are left out."""
-    plan = mix_sources(docs, doc_id, text, source, seed=seed)
-    plan = plan.where("doc_id is not null").select("doc_id", "size", F.explode("copies").alias("copy"))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("doc")).join(plan, "doc_id")
+    first words, joined by single spaces. Rows that repeat an id, or have none, count one by one."""
+    kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    inside = lambda column: f"doc.`{column}`"
+    plan = _mix_plan(kept, F.col("row"), inside(doc_id), inside(text), inside(source), (1, 2, 3), 3, 64, seed)
+    rows = kept.join(plan.select("row", "h", "size", F.explode("copies").alias("copy")), "row")
     whole = F.col("doc").getField(text)
     cut = F.array_join(F.slice(F.split(F.trim(F.regexp_replace(whole, r"\s+", " ")), " "), F.lit(1), F.col("copy.words").cast("int")), " ")
     new = F.when(F.col("copy.words") < F.col("size"), cut).otherwise(whole)
     rows = rows.withColumn("doc", F.col("doc").withField(f"`{text}`", new)).withColumn("shard", F.col("copy.shard"))
-    order = F.xxhash64(F.lit(seed), "shard", "doc_id")
-    return rows.repartition("shard").sortWithinPartitions("shard", order, "doc_id").select("doc.*")
+    order = F.xxhash64(F.lit(seed), "shard", "h")
+    return rows.repartition("shard").sortWithinPartitions("shard", order, "row").select("doc.*")

@@ -250,6 +250,13 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in found)
 
 
+def test_mixed_documents_count_rows_without_or_with_repeated_ids(spark):
+    rows = [(k % 3 or None, f"text {k} " * (k + 1), "a") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = Counter((r.doc_id, r.text, r.source) for r in mixing.mixed_documents(docs).collect())
+    assert found == Counter(rows)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
