@@ -17,6 +17,7 @@ from payfeat.llm.linking import stored
 
 BLOCK_DOCUMENTS = 512
 MOST_BLOCKS = 1 << 16
+TOLERANCE = 1e-4
 _HASHES = float(1 << 32)
 
 
@@ -126,15 +127,20 @@ def _mix_plan(
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each as often as it is taken, dealt
-    to shards and shuffled within them. The one document per source that the target cuts keeps its
-    first words, joined by single spaces. Rows that repeat an id, or have none, count one by one."""
+    to shards and shuffled within them. The document at which a source reaches its target is taken
+    or left whole, whichever is nearer, if that misses the target by ``TOLERANCE`` of it at most. Else
+    it keeps its first words and their white space. Rows that repeat an id, or have none, count one by one."""
     kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
     inside = lambda column: f"doc.`{column}`"
     plan = _mix_plan(kept, F.col("row"), inside(doc_id), inside(text), inside(source), (1, 2, 3), 3, 64, seed)
-    rows = kept.join(plan.select("row", "h", "size", F.explode("copies").alias("copy")), "row")
+    plan = plan.select("row", "h", "size", "target", F.explode("copies").alias("copy"))
+    words, missing = F.col("copy.words"), F.col("size") - F.col("copy.words")
+    nearer = F.when(words < missing, F.lit(0)).otherwise(F.col("size"))
+    plan = plan.withColumn("words", F.when(F.least(words, missing) <= F.col("target") * TOLERANCE, nearer).otherwise(words)).where("words > 0")
+    rows = kept.join(plan, "row")
     whole = F.col("doc").getField(text)
-    cut = F.array_join(F.slice(F.split(F.trim(F.regexp_replace(whole, r"\s+", " ")), " "), F.lit(1), F.col("copy.words").cast("int")), " ")
-    new = F.when(F.col("copy.words") < F.col("size"), cut).otherwise(whole)
+    cut = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(r"\s*\S+"), 0), F.lit(1), F.col("words").cast("int")), "")
+    new = F.when(F.col("words") < F.col("size"), cut).otherwise(whole)
     rows = rows.withColumn("doc", F.col("doc").withField(f"`{text}`", new)).withColumn("shard", F.col("copy.shard"))
     order = F.xxhash64(F.lit(seed), "shard", "h")
     return rows.repartition("shard").sortWithinPartitions("shard", order, "row").select("doc.*")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payfeat.llm import language, language_model, licenses, mixing, near_duplicates, packing, personal_data, repeated_text
 from tests.llm.helpers import WORD, documents, groups, lower
@@ -257,6 +258,17 @@ def test_mixed_documents_count_rows_without_or_with_repeated_ids(spark):
     assert found == Counter(rows)
 
 
+def test_the_last_document_of_a_source_stays_whole_or_keeps_its_white_space(spark):
+    schema = "doc_id long, text string, source string"
+    short = "one two\nthree  four five six seven eight nine ten\n"
+    docs = spark.range(10_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'a', 'b') as source").withColumn("text", F.lit(short))
+    found = Counter((r.source, r.text) for r in mixing.mixed_documents(docs).collect())
+    assert found == {("a", short): 3333, ("b", short): 6667}
+    long = "\n".join(f"w{k}" for k in range(30))
+    found = mixing.mixed_documents(spark.createDataFrame([(1, long, "a"), (2, long, "b")], schema)).collect()
+    assert [r.text for r in found if r.source == "a"] == ["\n".join(f"w{k}" for k in range(20))]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
