@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payfeat.llm import embedding_dedup, language, language_model, licenses, mixing, near_duplicates, packing
-from payfeat.llm import personal_data, repeated_text, top_k
+from payfeat.llm import personal_data, phrases, pieces, repeated_text, top_k, vector_codes
 from payfeat.sources.tables import read_table
 
 
@@ -96,3 +96,24 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = packing.pack_documents(documents(spark, data_dir), vocabulary, length=2048)
     return found.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases per language whose words attract each other most."""
+    return phrases.phrase_collocations(documents(spark, data_dir))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code per vector, and how much it loses."""
+    return vector_codes.vector_codes(embeddings(spark, data_dir))
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each text's ids under a byte-pair vocabulary, and of the text read back from them."""
+    found = pieces.encode_and_decode(documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
