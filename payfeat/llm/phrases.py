@@ -3,14 +3,18 @@
 Every task counts the phrases of its texts in a trie over word ids in the manner of a HAT-trie
 (Askitis and Sinha, 2007): upper levels branch by word, and below them hash containers hold all phrases
 of a range of words. A container that grows too large is split between two words, or bursts into a new
-level once a single word fills it. When the trie is full, its largest subtrees leave as sorted runs.
-Runs are dealt out by the first two words of their phrases, so that all counts of a prefix are merged
-together; the third word spreads a very common pair over ``SPREAD`` parts.
+level once a single word fills it. When the trie is full, its largest subtrees leave as sorted runs, and
+each partition merges the runs of its phrases.
+
+Words and pairs are counted first. A phrase of three words cannot occur often enough unless both of its
+pairs do, so the second count passes over all others. It knows the frequent pairs from a Bloom filter of
+fixed size: a pair that it takes for frequent by mistake costs a count, never a result.
 """
 
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +31,8 @@ WORD_BITS = 21
 CONTAINER = 1 << 14
 HELD_PHRASES = 1_000_000
 HELD_WORDS = 500_000
-SPREAD = 32
+FILTER_BITS = 1 << 27
+BITMAP_BITS = 1 << 15
 STEP_BYTES = 1 << 20
 _WORD = (1 << WORD_BITS) - 1
 
@@ -48,13 +53,34 @@ def token_slices(texts: list[str]) -> Iterator[list[bytes]]:
 
 
 class WordIds(dict):
-    """Numbers words as they come; 0 is the end of a piece."""
+    """Numbers words as they come, and keeps their checksums; 0 is the end of a piece."""
+
+    def __init__(self) -> None:
+        super().__init__({b"\xff": 0})
+        self.checksums = array("L", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = found = len(self)
+        self.checksums.append(zlib.crc32(word))
         return found
 
 
+def _filter_places(first, second, language):
+    """Two places of a pair in the filter, from checksums; the same for columns and for arrays."""
+    return [(first * a + second * b + language) % FILTER_BITS for a, b in ((1_000_003, 998_244_353), (754_974_721, 12_582_917))]
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """Bytes of a Bloom filter over ``lang`` and ``words``, put together where the pairs are."""
+    places = _filter_places(F.crc32(F.get("words", F.lit(0))), F.crc32(F.get("words", F.lit(1))), F.crc32("lang"))
+    place = pairs.select(F.explode(F.array(*places)).alias("place"))
+    bitmap = F.bitmap_construct_agg(F.col("place") % BITMAP_BITS)
+    found = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for k, bits in place.groupBy(F.expr(f"place div {BITMAP_BITS}").alias("k")).agg(bitmap).collect():
+        found[k] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
+
 class Level:
     """Children by the word at one depth: each covers the words from its start to the next one's."""
 
@@ -117,14 +143,18 @@ class Level:
 
 
 class PhraseCounter:
-    """One trie per language over a common list of words; full tries give way as record batches."""
+    """One trie per language over a common list of words; full tries give way as record batches.
 
-    def __init__(self) -> None:
+    Without ``frequent`` it counts words, pairs and, as the empty phrase, the number of words; with this
+    filter of pairs it counts phrases of three words."""
+
+    def __init__(self, frequent: np.ndarray | None = None) -> None:
+        self.frequent = frequent
         self.tries: dict[str, Level] = {}
         self._forget_words()
 
     def _forget_words(self) -> None:
-        self.ids = WordIds({b"\xff": 0})
+        self.ids = WordIds()
 
     def add(self, language: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
         before = [b"\xff"] * (LONGEST - 1)
@@ -135,13 +165,27 @@ class PhraseCounter:
             before = tokens[1 - LONGEST :]
             words = np.fromiter(map(self.ids.__getitem__, tokens), np.int64, len(tokens))
             trie = self.tries.setdefault(language, Level(0))
-            trie.add(*np.unique(_phrases_by_last_word(words), return_counts=True))
+            trie.add(*np.unique(self._phrases(words, language), return_counts=True))
         if len(self.ids) > HELD_WORDS:
             yield from self.rest()
         elif sum(map(len, self.tries.values())) > HELD_PHRASES:
             for name, trie in self.tries.items():
                 yield from self._runs(name, trie.largest_out(len(trie) // 4))
 
+    def _phrases(self, words: np.ndarray, language: str) -> np.ndarray:
+        """Packed phrases whose last word is not among the first ``LONGEST`` - 1, which were read before."""
+        two, one, now = words[:-2], words[1:-1], words[2:]
+        if self.frequent is None:
+            single, pair = now[now > 0], (one > 0) & (now > 0)
+            pairs = (one[pair] << 2 * WORD_BITS) | (now[pair] << WORD_BITS)
+            return np.concatenate([np.zeros(len(single), np.int64), single << 2 * WORD_BITS, pairs])
+        sums = np.array(self.ids.checksums, np.int64)[words]
+        known = (words[:-1] > 0) & (words[1:] > 0)
+        for place in _filter_places(sums[:-1], sums[1:], zlib.crc32(language.encode())):
+            known &= (self.frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+        at = np.flatnonzero(known[:-1] & known[1:])
+        return (two[at] << 2 * WORD_BITS) | (one[at] << WORD_BITS) | now[at]
+
     def rest(self) -> Iterator[pa.RecordBatch]:
         for name, trie in self.tries.items():
             yield from self._runs(name, trie.containers())
@@ -155,8 +199,6 @@ class PhraseCounter:
         rank = np.zeros(len(order), np.int64)
         rank[order] = np.arange(len(order))
         rank[0] = -1
-        hashes = np.fromiter(map(zlib.crc32, self.ids), np.int64, len(self.ids))
-        hashes[0] = 0
         for container in containers:
             phrase = np.fromiter(container, np.int64, len(container))
             count = np.fromiter(container.values(), np.int64, len(container))
@@ -168,43 +210,33 @@ class PhraseCounter:
                 longer = pc.binary_join_element_wise(text, words.take(pa.array(w)), b" ")
                 text = pc.if_else(pa.array(w > 0), longer, text)
             text = pc.if_else(pa.array(word[0] > 0), text, b"")
-            prefix = hashes[word[0]] * 31 + hashes[word[1]] * 7 + hashes[word[2]] % SPREAD
-            columns = [pa.repeat(language, len(phrase)), text.cast(pa.string()), pa.array(prefix), pa.array(count[sort])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "prefix", "n"])
-
-
-def _phrases_by_last_word(words: np.ndarray) -> np.ndarray:
-    """Packed phrases that end at each word but the first ``LONGEST`` - 1; the empty phrase for every word."""
-    first = LONGEST - 1
-    whole = words[first:] > 0
-    found = [np.zeros(int(whole.sum()), np.int64)]
-    packed, shift = np.zeros(len(words) - first, np.int64), WORD_BITS * LONGEST
-    for size in range(1, LONGEST + 1):
-        word = words[first - size + 1 : len(words) - size + 1]
-        whole &= word > 0
-        packed = (packed >> WORD_BITS) | (word << (shift - WORD_BITS))
-        found.append(packed[whole])
-    return np.concatenate(found)
-
-
-def phrase_counts(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
-    """How often each phrase of up to three words occurs in a language: ``lang``, ``phrase``, ``n``.
-
-    The empty phrase counts all words. A null language is ``und``; null texts have no words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter()
-        for part in (p for batch in batches for p in steps(batch, "text", STEP_BYTES)):
-            texts: dict[str, list[str]] = {}
-            for name, t in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-                texts.setdefault(name, []).append(t)
-            for name, found in texts.items():
-                yield from counter.add(name, found)
-        yield from counter.rest()
+            columns = [pa.repeat(language, len(phrase)), text.cast(pa.string()), pa.array(count[sort])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
 
+def phrase_counts(docs: DataFrame, least: int, text: str = "text", language: str = "lang") -> DataFrame:
+    """Phrases of up to three words that occur ``least`` times in a language: ``lang``, ``phrase``, its ``words``
+    and ``n``. The empty phrase counts all words. A null language is ``und``; null texts have no words."""
     rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    runs = rows.where(F.col("text").isNotNull()).mapInArrow(count, "lang string, phrase string, prefix long, n long")
-    return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    rows = rows.where(F.col("text").isNotNull())
+
+    def counted(frequent: np.ndarray | None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counter = PhraseCounter(frequent)
+            for part in (p for batch in batches for p in steps(batch, "text", STEP_BYTES)):
+                texts: dict[str, list[str]] = {}
+                for name, t in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                    texts.setdefault(name, []).append(t)
+                for name, found in texts.items():
+                    yield from counter.add(name, found)
+            yield from counter.rest()
+
+        runs = rows.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
+        merged = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+        return stored(merged.withColumn("words", F.split("phrase", " ")))
+
+    short = counted(None)
+    return short.unionByName(counted(pair_filter(short.where(F.size("words") == 2))))
 
 
 def _first_of_each_language(found: DataFrame, top: int) -> DataFrame:
@@ -235,9 +267,9 @@ def phrase_collocations(
     Phrases do not cross punctuation or line ends; A-Z count as a-z. Null and empty texts add nothing,
     repeated rows count each time, and other columns are ignored.
     """
-    counts = stored(phrase_counts(docs, text, language).where((F.col("n") >= least) | (F.col("phrase") == "")))
+    counts = phrase_counts(docs, least, text, language)
     total = counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
-    counts = counts.where("phrase <> ''").withColumn("words", F.split("phrase", " "))
+    counts = counts.where("phrase <> ''")
     phrases = counts.where(F.size("words") > 1).select("lang", "phrase", F.col("n").alias("a"), "words")
 
     sizes = F.size("words")

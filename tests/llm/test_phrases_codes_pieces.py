@@ -44,17 +44,17 @@ def _collocations(texts, least, top):
 
 
 @pytest.mark.parametrize("container, held", [(1 << 14, 1_000_000), (4, 50)])
-def test_phrases_match_plain_counts(spark, monkeypatch, container, held):
+def test_phrases_match_plain_counts(monkeypatch, container, held):
     texts = _phrase_texts()
     monkeypatch.setattr(phrases, "STEP_BYTES", 1 << 12)
-    counter_class = phrases.PhraseCounter
     monkeypatch.setattr(phrases, "CONTAINER", container)
     monkeypatch.setattr(phrases, "HELD_PHRASES", held)
     seen = Counter()
-    counter = counter_class()
-    for batch in [*counter.add("en", [t or "" for t in texts]), *counter.rest()]:
-        for phrase, n in zip(batch.column("phrase").to_pylist(), batch.column("n").to_pylist()):
-            seen[phrase] += n
+    all_pairs = np.full(phrases.FILTER_BITS // 8, 255, np.uint8)
+    for counter in (phrases.PhraseCounter(), phrases.PhraseCounter(all_pairs)):
+        for batch in [*counter.add("en", [t or "" for t in texts]), *counter.rest()]:
+            for phrase, n in zip(batch.column("phrase").to_pylist(), batch.column("n").to_pylist()):
+                seen[phrase] += n
     expected = Counter()
     for t in texts:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(t)):
