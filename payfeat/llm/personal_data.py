@@ -11,6 +11,7 @@ spans of the patterns as labels.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ KINDS = ("email", "ip", "card", "phone")
 LONGEST = 6
 KIND_STRETCHES = 150
 CLEAN_STRETCHES = 900
+DECODED_WORDS = 512
 _TRIGGER = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,6 +40,12 @@ def digits(s: str) -> str:
     return "".join(c for c in s if "0" <= c <= "9")
 
 
+def _fits_a_byte(part: str) -> bool:
+    """Whether ASCII digits, with any number of zeros before them, stand for at most 255."""
+    part = part.lstrip("0")
+    return len(part) < 4 and int(part or 0) < 256
+
+
 def passes_luhn(number: str) -> bool:
     doubled = [int(d) * 2 for d in number[-2::-2]]
     return (sum(int(d) for d in number[-1::-2]) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
@@ -61,15 +69,15 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     if not _TRIGGER.search(text):
         return []
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_fits_a_byte, m[0].split(".")))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := digits(m[0])) <= 19 and passes_luhn(d)]
     found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
     return found
 
 
-def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring words that each hold a digit or an at sign, as word spans."""
-    run: list[tuple[int, int]] = []
+def stretches(text: str) -> Iterator[np.ndarray]:
+    """Runs of neighbouring words that each hold a digit or an at sign, one row of start and end per word."""
+    run = array("q")
     seen = -1
     for hit in _TRIGGER.finditer(text):
         if hit.start() < seen:
@@ -80,12 +88,12 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         seen = _WORDS.match(text, start).end()
         word = text[start:seen]
         a, b = start + len(word) - len(word.lstrip(_EDGES)), seen - len(word) + len(word.rstrip(_EDGES))
-        if run and start - run[-1][1] > 1:
-            yield run
-            run = []
-        run.append((a, b))
+        if run and start - run[-1] > 1:
+            yield np.array(run).reshape(-1, 2)
+            run = array("q")
+        run.extend((a, b))
     if run:
-        yield run
+        yield np.array(run).reshape(-1, 2)
 
 
 def span_features(s: str) -> list[float]:
@@ -99,7 +107,7 @@ def span_features(s: str) -> list[float]:
         float(signs == 1 and "." in s.partition("@")[2].strip(".") and s[0] != "@"),
         float(signs > 0),
         float(letters),
-        float(plain and len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts)),
+        float(plain and len(parts) == 4 and all(0 < len(p) < 4 and digits(p) == p and int(p) < 256 for p in parts)),
         float(plain and len(parts) == 4),
         float(plain and s[0] in "+(" and 9 <= n <= 15),
         float(plain and 9 <= n <= 12),
@@ -112,9 +120,10 @@ def span_features(s: str) -> list[float]:
     ]
 
 
-def _candidates(text: str, words: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Word ranges [i, j) of up to ``LONGEST`` words, ordered by end, and their features."""
-    spans = [(i, j) for j in range(1, len(words) + 1) for i in range(max(0, j - LONGEST), j)]
+def _candidates(text: str, words: list[tuple[int, int]], done: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Word ranges [i, j) of up to ``LONGEST`` words that end after the first ``done`` words, ordered by end,
+    and their features."""
+    spans = [(i, j) for j in range(done + 1, len(words) + 1) for i in range(max(0, j - LONGEST), j)]
     made = [span_features(text[words[i][0] : max(words[j - 1][1], words[i][0] + 1)] or " ") for i, j in spans]
     return np.array(spans), np.array(made)
 
@@ -126,20 +135,32 @@ def _scores(spans: np.ndarray, features: np.ndarray, weights: np.ndarray) -> np.
     return score
 
 
-def decode(text: str, words: list[tuple[int, int]], weights: np.ndarray) -> list[tuple[str, int, int]]:
-    """Best segmentation of a stretch, without its words of no kind."""
-    spans, features = _candidates(text, words)
-    score = _scores(spans, features, weights)
-    kind = np.argmax(score, axis=1)
-    best, back = [0.0] + [-np.inf] * len(words), [None] * (len(words) + 1)
-    for (i, j), k, value in zip(spans.tolist(), kind.tolist(), score[np.arange(len(score)), kind].tolist()):
-        if best[i] + value > best[j]:
-            best[j], back[j] = best[i] + value, (i, k)
-    found, j = [], len(words)
+def decode(text: str, words: np.ndarray, weights: np.ndarray) -> list[tuple[str, int, int]]:
+    """Best segmentation of a stretch, without its words of no kind.
+
+    A candidate reaches back ``LONGEST`` words at most, so they are made and scored ``DECODED_WORDS`` words at
+    a time. Of the words before, only the best way to each is kept, as a few numbers."""
+    n = len(words)
+    best = np.full(n + 1, -np.inf)
+    best[0] = 0.0
+    back = np.zeros((n + 1, 2), np.int32)
+    for first in range(0, n, DECODED_WORDS):
+        low = max(0, first - LONGEST + 1)
+        spans, features = _candidates(text, words[low : first + DECODED_WORDS].tolist(), first - low)
+        score = _scores(spans, features, weights)
+        kind = np.argmax(score, axis=1)
+        value = score[np.arange(len(score)), kind]
+        reached = best[low : first + DECODED_WORDS + 1].tolist()
+        for (i, j), k, v in zip(spans.tolist(), kind.tolist(), value.tolist()):
+            if reached[i] + v > reached[j]:
+                reached[j] = reached[i] + v
+                back[low + j] = low + i, k
+        best[low : low + len(reached)] = reached
+    found, j = [], n
     while j:
-        i, k = back[j]
+        i, k = back[j].tolist()
         if k < len(KINDS):
-            found.append((KINDS[k], words[i][0], words[j - 1][1]))
+            found.append((KINDS[k], int(words[i, 0]), int(words[j - 1, 1])))
         j = i
     return found
 
@@ -163,7 +184,7 @@ def train_field(examples: list[str], epochs: int = 6) -> np.ndarray:
     for text in sorted(examples):
         known = pattern_spans(text)
         for words in stretches(text):
-            words = words[:40]
+            words = words[:40].tolist()
             spans, features = _candidates(text, words)
             at = {(int(i), int(j)): k for k, (i, j) in enumerate(spans)}
             gold, covered = np.zeros((len(spans), len(KINDS) + 1)), set()
@@ -205,7 +226,7 @@ def fit_field(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in steps(batch, "text")):
-            made = {t[w[0][0] : w[-1][1]] for t in part.column(0).to_pylist() for w in stretches(t)}
+            made = {t[w[0, 0] : w[-1, 1]] for t in part.column(0).to_pylist() for w in stretches(t)}
             found = [(kind, m) for m in made if 0 < len(m) < 200 for kind in {k for k, _, _ in pattern_spans(m)} or {"none"}]
             columns = [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, ["kind", "stretch"])
