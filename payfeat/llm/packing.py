@@ -111,6 +111,7 @@ def pack_documents(
                 if done:
                     yield rows()
         done += levels.rest()
+        tokenizer.forget()  # the process lives on after this task
         if done:
             yield rows()
 
