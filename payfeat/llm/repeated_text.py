@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payfeat.llm.linking import BROADCAST_IDS, stored
@@ -219,17 +219,23 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     run_schema = "key bigint, lo int, hi int, left int, anchor bigint, whole bigint"
 
     def filed(table: DataFrame) -> DataFrame:
-        """Runs whose anchor is not unique, with what else their bucket holds."""
-        bucket, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
-        table = table.repartition("anchor").withColumn("rows", F.count("*").over(bucket)).where("rows > 1")
-        table = table.withColumn("mixed", F.min("whole").over(bucket) < F.max("whole").over(bucket))
-        table = table.withColumn("copies", F.count("*").over(same))
-        table = table.withColumn("nth", F.row_number().over(same.orderBy("key", "lo")))
-        size = F.sum(F.when(F.col("nth") == 1, F.col("hi") - F.col("lo") + length)).over(bucket)
-        return stored(table.withColumn("crowded", F.col("mixed") & (size > BUCKET_BYTES)).drop("rows"))
+        """Runs whose anchor is not unique, with what else their bucket holds.
+
+        Equal runs are counted first and buckets from these counts, so a passage that very many texts share
+        is combined before it is shuffled."""
+        table = stored(table)
+        same = table.groupBy("anchor", "whole").agg(
+            F.count("*").alias("copies"), F.min(F.struct("key", "lo")).alias("first"), (F.max(F.col("hi") - F.col("lo")) + length).alias("size")
+        )
+        bucket = same.groupBy("anchor").agg(
+            F.sum("copies").alias("rows"), (F.count("*") > 1).alias("mixed"), F.sum("size").alias("bytes")
+        )
+        bucket = bucket.where("rows > 1").select("anchor", "mixed", (F.col("mixed") & (F.col("bytes") > BUCKET_BYTES)).alias("crowded"))
+        counted = table.join(same.join(bucket, "anchor").drop("size"), ["anchor", "whole"])
+        return stored(counted.withColumn("leads", F.struct("key", "lo") == F.col("first")).drop("first"))
 
     def by_key(table: DataFrame) -> DataFrame:
-        return table.where("nth = 1").groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "left", "lo", "hi")).alias("runs"))
+        return table.where("leads").groupBy("key").agg(F.collect_set(F.struct("anchor", "whole", "left", "lo", "hi")).alias("runs"))
 
     def split(band: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
