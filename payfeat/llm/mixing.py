@@ -17,6 +17,8 @@ from payfeat.llm.linking import stored
 
 BLOCK_DOCUMENTS = 512
 MOST_BLOCKS = 1 << 16
+SHARD_WORDS = 1 << 24
+SHARDS = (64, 4096)
 TOLERANCE = 1e-4
 _HASHES = float(1 << 32)
 
@@ -53,7 +55,7 @@ def mix_sources(
     source: str = "source",
     weights: tuple[float, ...] = (1, 2, 3),
     most_repeats: int = 3,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken`` and
@@ -62,14 +64,15 @@ def mix_sources(
     Sources, in code point order with null last, weigh ``weights`` in turn and share the words of
     the whole table; a target stops at ``most_repeats`` times its source's size and the excess is
     reshared. A null or empty text has size 0 and is never taken. Rows that repeat an id count one
-    by one; other columns are ignored. One row per source reaches the Spark driver.
+    by one; other columns are ignored. One row per source reaches the Spark driver. Unless given, the
+    number of shards grows with the words, one per ``SHARD_WORDS`` between the two ``SHARDS``.
     """
     plan = _mix_plan(docs, F.monotonically_increasing_id(), doc_id, text, source, weights, most_repeats, shards, seed)
     return plan.drop("row", "h")
 
 
 def _mix_plan(
-    docs: DataFrame, row: Column, doc_id: str, text: str, source: str, weights: tuple[float, ...], most_repeats: int, shards: int, seed: int
+    docs: DataFrame, row: Column, doc_id: str, text: str, source: str, weights: tuple[float, ...], most_repeats: int, shards: int | None, seed: int
 ) -> DataFrame:
     """``mix_sources`` with the key ``row`` of each input row and ``h``, its place in the seeded order.
 
@@ -83,6 +86,7 @@ def _mix_plan(
     sizes = np.array([r["size"] for r in found], float)
     weight = np.array([weights[k % len(weights)] for k in range(len(found))], float)
     target = fill_targets(sizes, weight, sizes.sum(), most_repeats)
+    shards = shards or int(np.clip(sizes.sum() // SHARD_WORDS, *SHARDS))
     blocks = np.array([min(MOST_BLOCKS, -(-r["n"] // BLOCK_DOCUMENTS)) for r in found], np.int64)
     share = np.divide(target, sizes, out=np.zeros_like(target), where=sizes > 0)
     quotas = np.ceil(share * blocks).astype(np.int64)
@@ -132,7 +136,7 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     it keeps its first words and their white space. Rows that repeat an id, or have none, count one by one."""
     kept = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
     inside = lambda column: f"doc.`{column}`"
-    plan = _mix_plan(kept, F.col("row"), inside(doc_id), inside(text), inside(source), (1, 2, 3), 3, 64, seed)
+    plan = _mix_plan(kept, F.col("row"), inside(doc_id), inside(text), inside(source), (1, 2, 3), 3, None, seed)
     plan = plan.select("row", "h", "size", "target", F.explode("copies").alias("copy"))
     words, missing = F.col("copy.words"), F.col("size") - F.col("copy.words")
     nearer = F.when(words < missing, F.lit(0)).otherwise(F.col("size"))
