@@ -6,8 +6,9 @@ from payfeat.functions.columns import (
     group_code,
     month_start,
     nan_to_null,
+    ntz,
     reciprocal_rank,
     whole_days,
 )
 
-__all__ = ["days", "epoch_micros", "group_code", "month_start", "nan_to_null", "reciprocal_rank", "whole_days"]
+__all__ = ["days", "epoch_micros", "group_code", "month_start", "nan_to_null", "ntz", "reciprocal_rank", "whole_days"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def days(n: int) -> Column:
     return F.make_dt_interval(days=F.lit(int(n)))
 
 
+def ntz(value: datetime | None) -> Column:
+    """A zone-less timestamp as a constant. ``lit`` of a datetime would shift it by the session's time zone."""
+    return F.lit(value and value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Elapsed time from ``start`` to ``end`` in whole days, between zone-less timestamps.
 

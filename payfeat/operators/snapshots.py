@@ -3,13 +3,10 @@
 A window of snapshot T is the half-open interval (T + lo, T + hi] in whole days: the 180-day
 history is (T - 180 d, T], the 5-day label horizon (T, T + 5 d].
 
-The calendar is small and bounded by the caller (tens to thousands of dates), so it is
-broadcast after its size is checked. For short calendars the join is a broadcast
-nested-loop join, which keeps the event side where it is (no shuffle) and feeds the pairs
-straight into partial aggregation. Long calendars would make every event probe every date,
-so beyond ``nested_loop_limit`` dates both sides are keyed by a time bucket of the window's
-width and joined on it: an event then probes only the dates of at most two buckets.
-Beyond ``broadcast_limit`` dates the calendar is shuffled instead of broadcast.
+The calendar is small and bounded by the caller (tens to thousands of dates). Its window edges cut time
+into days with a known number of edges before them, so one lookup by day tells a row the numbers of the
+first and last date whose window holds it, and only these pairs are made. The lookup tables are broadcast
+after their size is checked, which leaves the rows where they are.
 
 Aggregates over windows need no such pairs of rows and dates. The windows' edges cut time into
 intervals that lie wholly inside or outside any window, so rows are aggregated per interval first
@@ -18,6 +15,7 @@ intervals that lie wholly inside or outside any window, so rows are aggregated p
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -26,51 +24,52 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payfeat.functions import days, epoch_micros
+from payfeat.functions import ntz
 
-NESTED_LOOP_LIMIT = 256
 BROADCAST_LIMIT = 2_000_000
-_DAY_US = 86_400_000_000
 
 
 @dataclass(frozen=True)
 class Calendar:
-    """Distinct non-null snapshot dates with their count and range (from one tiny action)."""
+    """Distinct non-null snapshot dates, as a table and in order."""
 
     dates: DataFrame
-    count: int
-    first: object
-    last: object
+    times: tuple[datetime, ...]
 
 
 def calendar(dates: DataFrame, col: str = "target_date") -> Calendar:
     """Distinct snapshot dates: a date listed twice counts once."""
     d = dates.select(F.col(col).alias("target_date")).where(F.col("target_date").isNotNull()).distinct()
-    row = d.agg(F.count("*").alias("n"), F.min("target_date").alias("lo"), F.max("target_date").alias("hi")).first()
-    return Calendar(d, int(row["n"]), row["lo"], row["hi"])
+    return Calendar(d, tuple(sorted(r[0] for r in d.collect())))
 
 
 def _with_checked_size(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_LIMIT else table
 
 
-def with_edges_before(rows: DataFrame, ts: Column, edges: Sequence[datetime], name: str) -> DataFrame:
-    """``rows`` with ``name``: how many of the distinct ``edges`` lie before ``ts``.
+def with_edges_before(rows: DataFrame, ts: Column, **edges: Sequence[datetime]) -> DataFrame:
+    """``rows`` with one column per keyword: how many of these distinct edges lie before ``ts``.
 
-    A table with one row per day between the edges answers this with one lookup per row. Times on
-    days outside it, and null times, get null.
+    A table with one row per day between the first and last edge answers this with one lookup per row.
+    Times on days outside it, and null times, get null.
     """
-    inside: dict = {}
-    for e in sorted(edges):
-        inside.setdefault(e.date(), []).append(e)
-    span = (max(inside) - min(inside)).days + 1 if inside else 0
-    days_between = [min(inside) + timedelta(days=k) for k in range(span)]
-    before = accumulate((len(inside.get(d, [])) for d in days_between), initial=0)
-    table = [(d, n, inside.get(d, [])) for d, n in zip(days_between, before)]
-    by_day = rows.sparkSession.createDataFrame(table, "_day date, _before int, _inside array<timestamp_ntz>")
+    inside = {name: defaultdict(list) for name in edges}
+    for name, found in edges.items():
+        for e in sorted(found):
+            inside[name][e.date()].append(e)
+    used = sorted({day for days_ in inside.values() for day in days_})
+    span = (used[-1] - used[0]).days + 1 if used else 0
+    table = [(used[0] + timedelta(days=k),) for k in range(span)]
+    for name in edges:
+        today = [inside[name].get(row[0], []) for row in table]
+        before = accumulate(map(len, today), initial=0)
+        table = [(*row, n, found) for row, n, found in zip(table, before, today)]
+    columns = "".join(f", _{n}_before int, _{n}_inside array<timestamp_ntz>" for n in edges)
+    by_day = rows.sparkSession.createDataFrame(table, f"_day date{columns}")
     found = rows.join(_with_checked_size(by_day, len(table)), F.to_date(ts) == F.col("_day"), "left")
-    count = F.col("_before") + F.size(F.filter("_inside", lambda e: e < ts))
-    return found.withColumn(name, count).drop("_day", "_before", "_inside")
+    for name in edges:
+        found = found.withColumn(name, F.col(f"_{name}_before") + F.size(F.filter(f"_{name}_inside", lambda e: e < ts)))
+    return found.drop("_day", *[f"_{n}_{part}" for n in edges for part in ("before", "inside")])
 
 
 def window_intervals(spark, dates: Sequence[datetime], edges: Sequence[datetime], lo_days: int, hi_days: int) -> DataFrame:
@@ -87,62 +86,20 @@ def window_intervals(spark, dates: Sequence[datetime], edges: Sequence[datetime]
     return _with_checked_size(spans, sum(last - first + 1 for _, _, first, _, last in table))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
-
-    Pairing multiplies rows before anything is aggregated, so this stage is CPU-bound; a few
-    large unsplittable files would otherwise leave it to a few tasks. Large inputs already
-    have many more partitions than cores and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def in_window(ts: Column, t: Column, lo_days: int, hi_days: int) -> Column:
-    """``t + lo < ts <= t + hi``."""
-    return (ts > t + days(lo_days)) & (ts <= t + days(hi_days))
-
-
-def pair_with_dates(
-    events: DataFrame,
-    cal: Calendar,
-    lo_days: int,
-    hi_days: int,
-    ts: str = "event_ts",
-    nested_loop_limit: int | None = None,
-    broadcast_limit: int | None = None,
-) -> DataFrame:
+def pair_with_dates(events: DataFrame, cal: Calendar, lo_days: int, hi_days: int, ts: str = "event_ts") -> DataFrame:
     """Every (event, T) with ``T + lo < ts <= T + hi``; events keep all their columns plus ``target_date``.
 
     Events with a null time match no date. The event scan is bounded to the calendar's
     reach, so Parquet row groups outside it are skipped.
     """
-    nested_loop_limit = NESTED_LOOP_LIMIT if nested_loop_limit is None else nested_loop_limit
-    broadcast_limit = BROADCAST_LIMIT if broadcast_limit is None else broadcast_limit
     if hi_days <= lo_days:
         raise ValueError("window must have hi_days > lo_days")
-    if cal.count == 0:
-        return events.where(F.lit(False)).withColumn("target_date", F.lit(None).cast("timestamp_ntz"))
-    tcol = F.col(ts)
-    bounded = events.where(
-        (tcol > F.lit(cal.first) + days(lo_days)) & (tcol <= F.lit(cal.last) + days(hi_days))
-    )
-    bounded = _spread(bounded)
-    dates = cal.dates
-    if cal.count <= nested_loop_limit:
-        return bounded.join(F.broadcast(dates), in_window(tcol, F.col("target_date"), lo_days, hi_days))
-    width = (hi_days - lo_days) * _DAY_US
-    # A date T serves events in [T + lo, T + hi); bucket dates by T, events by the buckets
-    # of the dates that can hold them (at most two, as the bucket is the window's width).
-    dated = dates.withColumn("_bucket", F.floor(epoch_micros(F.col("target_date")) / width))
-    ev_us = epoch_micros(tcol)
-    first_b = F.floor((ev_us - F.lit(hi_days * _DAY_US)) / width)
-    last_b = F.floor((ev_us - F.lit(lo_days * _DAY_US)) / width)
-    exploded = bounded.withColumn("_bucket", F.explode(F.sequence(first_b, last_b)))
-    if cal.count <= broadcast_limit:
-        dated = F.broadcast(dated)
-    return exploded.join(
-        dated, (exploded["_bucket"] == dated["_bucket"]) & in_window(tcol, dated["target_date"], lo_days, hi_days)
-    ).drop("_bucket")
+    if not cal.times:
+        return events.where(F.lit(False)).withColumn("target_date", ntz(None))
+    opened, closed = ([t + timedelta(days=d) for t in cal.times] for d in (lo_days, hi_days))
+    bounded = events.where((F.col(ts) > ntz(opened[0])) & (F.col(ts) <= ntz(closed[-1])))
+    # Windows open and close in the order of their dates: those closed before a time come first.
+    numbered = with_edges_before(bounded, F.col(ts), _opened=opened, _closed=closed).where("_closed < _opened")
+    pairs = numbered.withColumn("_date_no", F.explode(F.sequence(F.col("_closed"), F.col("_opened") - 1)))
+    dates = events.sparkSession.createDataFrame(list(enumerate(cal.times)), "_date_no int, target_date timestamp_ntz")
+    return pairs.join(_with_checked_size(dates, len(cal.times)), "_date_no").drop("_date_no", "_opened", "_closed")

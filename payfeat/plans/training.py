@@ -23,7 +23,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payfeat.functions import reciprocal_rank, whole_days
+from payfeat.functions import ntz, reciprocal_rank, whole_days
 from payfeat.operators.ranking import min_rank
 from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, window_intervals, with_edges_before
 
@@ -98,18 +98,18 @@ def group_features(
     (``loaded_at <= T``); the label still uses every row of the horizon.
     """
     cal = _as_calendar(dates)
-    times = [r["target_date"] for r in cal.dates.collect()]
+    times = cal.times
     hi = horizon_days if with_label else 0
     edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, hi)}
     p = usable_payments(payments, ["loaded_at"] if known_at_snapshot else [])
-    reach = (F.col("event_ts") > F.lit(min(edges))) & (F.col("event_ts") <= F.lit(max(edges))) if edges else F.lit(False)
-    p = with_edges_before(p.where(reach), F.col("event_ts"), edges, "_interval")
+    reach = (F.col("event_ts") > ntz(min(edges))) & (F.col("event_ts") <= ntz(max(edges))) if edges else F.lit(False)
+    p = with_edges_before(p.where(reach), F.col("event_ts"), _interval=edges)
     by = ["client_id", "group_id", "_interval"]
     if known_at_snapshot:
         # Number of the first date that knows a row; null if none does.
-        first, last = (F.lit(x).cast("timestamp_ntz") for x in (min(times, default=None), max(times, default=None)))
+        first, last = ntz(min(times, default=None)), ntz(max(times, default=None))
         loaded = F.when(F.col("loaded_at") <= last, F.greatest("loaded_at", first))
-        p = with_edges_before(p.withColumn("_loaded", loaded), F.col("_loaded"), times, "_known")
+        p = with_edges_before(p.withColumn("_loaded", loaded), F.col("_loaded"), _known=times)
         by.append("_known")
     per_interval = p.groupBy(*by).agg(
         F.sum("amount").alias("_total"),
@@ -149,7 +149,7 @@ def window_digests(payments: DataFrame, dates: DataFrame, lookback_days: int = 1
     """Per date (``target_date``): a ``digest`` of the payments in (T - lookback, T + horizon]."""
     times = [r[0] for r in dates.collect()]
     edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, horizon_days)}
-    p = with_edges_before(usable_payments(payments), F.col("event_ts"), edges, "_interval")
+    p = with_edges_before(usable_payments(payments), F.col("event_ts"), _interval=edges)
     content = F.xxhash64("client_id", "group_id", "event_id", "amount", "event_ts").cast("decimal(20,0)")
     per_interval = p.groupBy("_interval").agg(F.count("*").alias("_n"), F.sum(content).alias("_sum"))
     spans = window_intervals(payments.sparkSession, times, edges, -lookback_days, horizon_days)

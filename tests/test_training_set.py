@@ -33,11 +33,7 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("nested_loop_limit", [256, 0])
-def test_golden_training_rows(spark, monkeypatch, nested_loop_limit):
-    from payfeat.operators import snapshots
-
-    monkeypatch.setattr(snapshots, "NESTED_LOOP_LIMIT", nested_loop_limit)
+def test_golden_training_rows(spark):
     p = payments_df(spark, GOLDEN)
     d = dates_df(spark, ["2024-07-01 00:00:00", "2024-07-01 00:00:00"])  # listed twice
     out = training.training_set(p, d)
@@ -117,7 +113,7 @@ def test_features_ignore_rows_after_snapshot(spark):
 
 def test_calendar_counts_distinct(spark):
     cal = calendar(dates_df(spark, ["2024-07-01 00:00:00", "2024-07-01 00:00:00", "2024-07-15 00:00:00"]))
-    assert cal.count == 2
+    assert cal.times == (dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 15))
 
 
 @pytest.mark.parametrize("batch_months", [1, 3, 12])
