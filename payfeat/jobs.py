@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import drift, folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import forecast, model_jobs, ranks, reports, stored, training, training_selection
+from payfeat.plans import forecast, model_jobs, ranks, reports, spend, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 from payfeat.sources.store import upsert_layout
 
@@ -351,6 +351,11 @@ def next_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.next_payment_groups(payments(spark, data_dir), snapshot_dates(spark, data_dir))
 
 
+def next_spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features best predict the amount a client pays in a group within five days."""
+    return spend.next_spend_features(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
 

@@ -92,7 +92,8 @@ def group_features(
     known_at_snapshot: bool = False,
 ) -> DataFrame:
     """Per (client, T, group) with history: total_amount, payment_count, last_payment_date,
-    days_since_last and, with ``with_label``, the 0/1 ``target``.
+    days_since_last and, with ``with_label``, the 0/1 ``target`` and ``next_amount``, the amount paid in
+    the group within the horizon (0 if none).
 
     With ``known_at_snapshot`` a row is history of T only if it was also loaded by T
     (``loaded_at <= T``); the label still uses every row of the horizon.
@@ -130,7 +131,8 @@ def group_features(
         F.max(F.when(in_hist, F.col("_latest"))).alias("last_payment_date"),
     ]
     if with_label:
-        aggs.append(F.max((~F.col("_past")).cast("int")).alias("target"))
+        future = F.sum(F.when(~F.col("_past"), F.col("_total"))).cast(per_interval.schema["_total"].dataType)
+        aggs += [F.max((~F.col("_past")).cast("int")).alias("target"), future.alias("next_amount")]
     g = pairs.groupBy(*KEYS).agg(*aggs).where(F.col("_hist_rows") > 0)
     total_type = g.schema["total_amount"].dataType
     out = [
@@ -141,7 +143,7 @@ def group_features(
         whole_days(F.col("last_payment_date"), t).alias("days_since_last"),
     ]
     if with_label:
-        out.append(F.col("target").cast("int").alias("target"))
+        out += [F.col("target").cast("int").alias("target"), F.coalesce("next_amount", F.lit(0).cast(total_type)).alias("next_amount")]
     return g.select(*out)
 
 
