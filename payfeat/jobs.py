@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import drift, folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import forecast, model_jobs, ranks, reports, spend, stored, training, training_selection
+from payfeat.plans import backtest, forecast, importance, model_jobs, ranks, reports, spend, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 from payfeat.sources.store import upsert_layout
 
@@ -356,6 +356,21 @@ def next_spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.next_spend_features(payments(spark, data_dir), snapshot_dates(spark, data_dir))
 
 
+def prediction_change_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature changes the classifier's prediction, with the splits behind the figure."""
+    return importance.prediction_change_importance(feature_matrix(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment classifier against the reciprocal-rank baseline on whole snapshot dates."""
+    return backtest.forecast_backtest(payments(spark, data_dir), snapshot_dates(spark, data_dir))
+
+
+def client_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment forecast that knows each client by its earlier label rate."""
+    return backtest.client_history_forecast(feature_matrix(spark, data_dir))
+
+
 def selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.selected_features(spark, _path(data_dir, "feature_matrix"), feature_matrix(spark, data_dir))
 

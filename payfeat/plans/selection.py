@@ -201,7 +201,7 @@ def _block(enc: Encoded, lo: int, hi: int | None) -> DataFrame:
     return enc.frame.where(cond)
 
 
-def _check_classes(rows: DataFrame, what: str) -> None:
+def check_classes(rows: DataFrame, what: str) -> None:
     r = rows.agg(F.count("*").alias("n"), F.sum("_label").alias("p")).first()
     if not r["n"] or r["p"] in (0, r["n"]):
         raise UndefinedScore(f"{what} holds one class only: the score is undefined")
@@ -229,7 +229,7 @@ def _importance_job(enc: Encoded, features: Sequence[str], estimator: Estimator
 def check_test_blocks(enc: Encoded) -> None:
     """Fail before any fit if a test block holds one class (its ROC AUC would be undefined)."""
     for i, _, lo, hi in enc.folds.bounds():
-        _check_classes(_block(enc, lo, hi), f"test block of fold {i}")
+        check_classes(_block(enc, lo, hi), f"test block of fold {i}")
 
 
 def score_round(
