@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from payfeat import schemas
 from payfeat.operators import drift, folds, lagged, metrics, profiling, sampling, trailing
 from payfeat.operators.current_log import current_log
-from payfeat.plans import backtest, forecast, importance, model_jobs, ranks, reports, spend, stored, training, training_selection
+from payfeat.plans import backtest, daily_sums, forecast, importance, model_jobs, ranks, reports, spend, stored, training, training_selection
 from payfeat.sources import feed, read_declared, read_payments, read_snapshot_dates, table_path
 from payfeat.sources.store import upsert_layout
 
@@ -400,10 +400,10 @@ def training_set_snapshot_batches(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored training set extended with the snapshot dates it lacks."""
+    """The stored training set, brought up to date from daily sums of the payments that are new."""
     p, d = _path(data_dir, "payments"), _path(data_dir, "snapshot_dates")
-    root = table_path(spark, "training_set_incremental", p, d)
-    return stored.extend_training_set(payments(spark, data_dir), snapshot_dates(spark, data_dir), root)
+    root = table_path(spark, "training_set_from_days", p, d)
+    return daily_sums.keep_training_set(payments(spark, data_dir), snapshot_dates(spark, data_dir), root)
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ date counts once.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,8 +118,30 @@ def group_features(
         F.count("event_id").alias("_events"),
         F.max("event_ts").alias("_latest"),
     )
+    return _features_of_intervals(per_interval, times, edges, lookback_days, hi, with_label, known_at_snapshot)
+
+
+def features_of_days(daily: DataFrame, dates: DataFrame | Calendar, lookback_days: int = 180, horizon_days: int = 5) -> DataFrame:
+    """``group_features`` from sums per client, group and day: ``client_id``, ``group_id``, ``total``, ``events``
+    and ``latest``. Days run from after one midnight to the next, so all dates must be midnights."""
+    times = _as_calendar(dates).times
+    if any(t != datetime(t.year, t.month, t.day) for t in times):
+        raise ValueError("sums per day only serve snapshot dates at midnight")
+    edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, horizon_days)}
+    inside = daily.where((F.col("latest") > ntz(min(edges))) & (F.col("latest") <= ntz(max(edges)))) if edges else daily.where("false")
+    numbered = with_edges_before(inside, F.col("latest"), _interval=edges)
+    per_interval = numbered.groupBy("client_id", "group_id", "_interval").agg(
+        F.sum("total").cast(daily.schema["total"].dataType).alias("_total"), F.sum("events").alias("_events"), F.max("latest").alias("_latest")
+    )
+    return _features_of_intervals(per_interval, times, edges, lookback_days, horizon_days, True, False)
+
+
+def _features_of_intervals(
+    per_interval: DataFrame, times: Sequence[datetime], edges: set[datetime], lookback_days: int, hi: int, with_label: bool, known_at_snapshot: bool
+) -> DataFrame:
+    """Sums per client, group and interval between window edges, spread over the dates and added up."""
     # At most one row per group and interval is left of a client, so the dates and ranks can stay with it.
-    spans = window_intervals(payments.sparkSession, times, edges, -lookback_days, hi)
+    spans = window_intervals(per_interval.sparkSession, times, edges, -lookback_days, hi)
     pairs = per_interval.repartition("client_id").join(spans, "_interval")
     t = F.col("target_date")
     in_hist = F.col("_past")
