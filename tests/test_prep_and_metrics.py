@@ -123,3 +123,25 @@ def test_log_loss_clips(spark):
     hi = 1 - 1e-15
     expected = (-math.log(1e-15) - math.log(1 - hi)) / 2
     assert math.isfinite(ll) and ll == pytest.approx(expected, rel=1e-9)
+
+
+def test_crowded_scores_are_spread_over_ranges(spark):
+    """All scores lie below 0.001, many of them equal; every range still gets a like share."""
+    import random
+
+    rng = random.Random(8)
+    rows = [("m", int(rng.random() < 0.3), rng.randrange(20_000) * 4e-8, 0) for _ in range(6_000)]
+    scores = _scores(spark, rows)
+    wins = pairs = 0
+    by_score = sorted((p, y) for _, y, p, _ in rows)
+    negatives = [p for p, y in by_score if not y]
+    from bisect import bisect_left, bisect_right
+
+    for p, y in by_score:
+        if y:
+            low, high = bisect_left(negatives, p), bisect_right(negatives, p)
+            wins, pairs = wins + low + (high - low) / 2, pairs + len(negatives)
+    assert metrics.roc_auc(scores, ["g"]).first().auc == pytest.approx(wins / pairs)
+    counts = metrics._pos_neg(scores, ["g"], scores["probability"], "label")
+    sizes = [r["count"] for r in metrics.in_score_ranges(counts, ["g"]).groupBy("_b").count().collect()]
+    assert len(sizes) == metrics.SCORE_RANGES and max(sizes) < 3 * sum(sizes) / len(sizes)
