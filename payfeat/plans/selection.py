@@ -15,7 +15,7 @@ vector, so categorical columns leave when eliminated and keep their nominal meta
 Fold fits of one round are submitted as concurrent Spark jobs. The driver holds only
 feature names, importances and scores.
 
-Importances come from a fit on all rows, test blocks included, as in the original job;
+Importances come from a fit on all rows, test blocks included;
 the scores are therefore somewhat optimistic.
 """
 

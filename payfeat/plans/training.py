@@ -9,7 +9,7 @@ combined inside each scan task before anything is shuffled. What is left, at mos
 and interval of a client, is partitioned by client and only then spread over the snapshots. The
 grouping per snapshot and the rank windows over (client, T) reuse that partitioning.
 
-Rules kept from the original job: an event exactly at T is history, exactly at T - lookback
+Rules: an event exactly at T is history, exactly at T - lookback
 is not, exactly at T + horizon is a label; null clients, groups and times take no part;
 repeated rows all count; group text is compared exactly; a sum of only null amounts is 0;
 the count skips null event ids; only groups with history get a row; a repeated snapshot
@@ -211,7 +211,7 @@ def training_set(
     k: int | float = 60,
     known_at_snapshot: bool = False,
 ) -> DataFrame:
-    """The labelled training set, 14 columns in the original order (see module docstring)."""
+    """The labelled training set, 14 columns in a fixed order (see module docstring)."""
     feats = group_features(payments, dates, lookback_days, horizon_days, True, known_at_snapshot)
     return add_scores(add_ranks(feats), k).select(*TRAINING_COLUMNS)
 
