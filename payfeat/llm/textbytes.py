@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 STEP_BYTES = 1 << 18
-KEPT_POWERS = 1 << 19
+KEPT_POWERS = (1 << 20) + 1  # enough for the largest usual step
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -42,10 +42,10 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64; up to ``KEPT_POWERS`` are kept for the next call."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        have = np.full(max(n, STEP_BYTES + 1), base, np.uint64)
+        have = np.full(max(n, KEPT_POWERS), base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if len(have) <= KEPT_POWERS:
+        if n <= KEPT_POWERS:
             _powers[base] = have
     return have[:n]
 
