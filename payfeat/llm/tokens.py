@@ -62,9 +62,14 @@ class KnownWords:
         return self._ids[np.repeat(begin - total[:-1], count) + np.arange(total[-1])], total
 
 
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[list(b".,;:!?")] = True
+
+
 class WordTokenizer:
-    """Token ids under a vocabulary file that drops white space between words, so that a text has the
-    ids of its words one after the other."""
+    """Token ids under a vocabulary file that drops white space between words and never joins a letter to
+    a punctuation mark after it, so that a text has the ids of these parts one after the other."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,6 +84,9 @@ class WordTokenizer:
         data, at = text_bytes(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
-        start, end, first = word_spans(data, at)
+        start, end, _ = word_spans(data, at)
+        cut = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
+        cut = cut[~np.isin(cut, at)]
+        start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
         ids, total = self._words.ids(data, start, end)
-        return ids, total[first]
+        return ids, total[np.searchsorted(start, at)]
