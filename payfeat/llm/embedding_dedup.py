@@ -4,7 +4,8 @@ Centres are fitted on a bounded sample (``SAMPLE_ROWS``); every vector is then a
 centre with the largest cosine. Two vectors within the threshold can fall on different sides of
 a cell border, so a vector is also sent to each neighbouring cell whose border is close enough
 for such a partner to exist. The result therefore does not depend on the centres: every pair
-within the threshold meets in exactly one task, whatever the clustering.
+within the threshold meets in exactly one task, whatever the clustering. The number of centres
+grows with the rows for as long as the sample shows that vectors are sent to fewer tasks by it.
 
 Exact copies are counted once and carried as a weight. A crowded cell is split into blocks of
 ``BLOCK_ROWS`` vectors and each pair of blocks is one task. A task returns a count and the
@@ -61,6 +62,42 @@ def spherical_kmeans(x: np.ndarray, cells: int, rounds: int = 15) -> np.ndarray:
     return centres
 
 
+def _reached(dots: np.ndarray, gaps: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Own cell of each vector, and all cells it is sent to: its own and those before it that are
+    close enough to hold a partner. ``dots`` are cosines to the centres, ``gaps`` distances of centres."""
+    home = np.argmax(dots, axis=1)
+    goes = np.take_along_axis(dots, home[:, None], 1) - dots <= reach * gaps[home]
+    goes &= np.arange(dots.shape[1])[None, :] < home[:, None]
+    goes[np.arange(len(dots)), home] = True
+    return home, goes
+
+
+def _gaps(centres: np.ndarray) -> np.ndarray:
+    """Distances between unit centres, rounded up so that no border is missed."""
+    return np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + 1e-7
+
+
+def fitted_centres(x: np.ndarray, rows: int, reach: float) -> np.ndarray:
+    """Centres for ``rows`` vectors of which the unit rows ``x`` are a sample.
+
+    Starts with ``CELLS`` centres and takes four times as many while some cell needs several blocks
+    and the sample is sent to fewer tasks with them, up to one centre per ten sampled vectors.
+    """
+    cells, best, fewest = CELLS, None, np.inf
+    while best is None or cells <= len(x) // 10:
+        centres = spherical_kmeans(x, cells)
+        _, goes = _reached(x @ centres.T, _gaps(centres), reach)
+        blocks = np.ceil(goes.mean(axis=0) * rows / BLOCK_ROWS)
+        tasks = (goes @ blocks).mean()
+        if tasks >= fewest:
+            break
+        best, fewest = centres, tasks
+        if blocks.max() <= 1:
+            break
+        cells *= 4
+    return best
+
+
 def _local_groups(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Smallest id reachable from each row over the links of one task."""
     low = ids
@@ -99,17 +136,20 @@ def near_duplicate_vectors(
     least ``threshold`` (above 0). ``component_id`` is the smallest id reachable over links and
     ``kept`` marks that row. Vectors that are null, empty, zero or hold null or non-finite
     components, and those without a label, link with nothing; vectors of different length never
-    link. A null id stays unlinked. Ids must be integers; other columns are ignored.
+    link. A null id stays unlinked. Ids must be integers and should be unique: rows that repeat an id
+    are all returned, but share the links found under it. Other columns are ignored.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), F.col(label).alias("label"))
-    good = rows.where(usable("v") & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull())
+    can_link = usable("v") & F.exists("v", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull()
+    can_link = F.coalesce(can_link, F.lit(False))
+    good = rows.where(can_link)
     distinct = stored(good.groupBy("label", "v").agg(F.min("id").alias("rep"), F.count("*").alias("w")))
     sample = distinct.orderBy(F.xxhash64("rep"), "rep", "label").limit(SAMPLE_ROWS).select("v").toArrow()["v"].combine_chunks()
     length = int(np.median(sample.value_lengths().to_numpy())) if len(sample) else 0
     sample = sample.filter(pc.equal(sample.value_lengths(), length))
-    centres = spherical_kmeans(unit_rows(as_matrix(sample)), CELLS) if len(sample) else np.zeros((1, 0))
     reach = np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    centres = fitted_centres(unit_rows(as_matrix(sample)), distinct.count(), reach) if len(sample) else np.zeros((1, 0))
+    gaps = _gaps(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,11 +161,8 @@ def near_duplicate_vectors(
                     row.append(at), cell.append(np.zeros(len(at), int)), guest.append(np.zeros(len(at), bool))
                     continue
                 dots = unit_rows(as_matrix(batch.column("v").take(pa.array(at)))) @ centres.T
-                home = np.argmax(dots, axis=1)
-                near = np.take_along_axis(dots, home[:, None], 1) - dots <= reach * gaps[home]
-                near &= np.arange(len(centres))[None, :] < home[:, None]
-                near[np.arange(len(at)), home] = True
-                r, c = np.nonzero(near)
+                home, goes = _reached(dots, gaps, reach)
+                r, c = np.nonzero(goes)
                 row.append(at[r]), cell.append(c), guest.append(c != home[r])
             row = pa.array(np.concatenate(row))
             made = [pa.array(np.concatenate(cell), pa.int32()), pa.array(np.concatenate(guest))]
@@ -146,8 +183,7 @@ def near_duplicate_vectors(
     per_rep = distinct.join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
     per_rep = per_rep.select("label", "v", "w", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "rep").alias("c"))
     members = good.join(per_rep, ["label", "v"]).select("id", (F.col("links") + F.col("w") - 1).alias("n_links"), "c")
-    others = rows.join(members.select("id").distinct(), "id", "left_anti")
-    others = others.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("c"))
+    others = rows.where(~can_link).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("c"))
     return members.unionByName(others).select(
         F.col("id").alias("vec_id"), "n_links", F.col("c").alias("component_id"), (F.col("id") == F.col("c")).alias("kept")
     )

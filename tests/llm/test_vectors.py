@@ -34,6 +34,21 @@ def test_near_duplicate_vectors_match_all_pairs(spark, monkeypatch, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {k: (links[k], low[k], low[k] == k) for k in range(len(vectors))}
 
 
+def test_rows_that_repeat_an_id_are_all_returned(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, None, 1), (2, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, [0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicate_vectors(table).collect()
+    assert sorted(str(r.vec_id) for r in found) == ["1", "1", "2", "2", "3", "None"]
+
+
+def test_cells_grow_with_the_rows_where_that_saves_copies():
+    rng = np.random.default_rng(5)
+    base = embedding_dedup.unit_rows(rng.normal(size=(400, 64)))
+    near = embedding_dedup.unit_rows(base[rng.integers(0, 400, 6000)] + rng.normal(size=(6000, 64)) * 0.01)
+    few, many = (len(embedding_dedup.fitted_centres(near, n, 0.2)) for n in (1_000, 100_000_000))
+    assert few == embedding_dedup.CELLS < many
+
+
 def test_highest_products_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 50)
     vectors, _ = _vectors(2)
