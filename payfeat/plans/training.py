@@ -18,6 +18,7 @@ date counts once.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from payfeat.functions import ntz, reciprocal_rank, whole_days
 from payfeat.operators.ranking import min_rank
-from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, window_intervals, with_edges_before
+from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, tasks_for_pairs, window_intervals, with_edges_before
 
 KEYS = ["client_id", "target_date", "group_id"]
 
@@ -105,7 +106,9 @@ def group_features(
     edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, hi)}
     p = usable_payments(payments, ["loaded_at"] if known_at_snapshot else [])
     reach = (F.col("event_ts") > ntz(min(edges))) & (F.col("event_ts") <= ntz(max(edges))) if edges else F.lit(False)
-    p = with_edges_before(p.where(reach), F.col("event_ts"), _interval=edges)
+    p = p.where(reach)
+    most = p.count() if times else 0
+    p = with_edges_before(p, F.col("event_ts"), _interval=edges)
     by = ["client_id", "group_id", "_interval"]
     if known_at_snapshot:
         # Number of the first date that knows a row; null if none does.
@@ -118,7 +121,7 @@ def group_features(
         F.count("event_id").alias("_events"),
         F.max("event_ts").alias("_latest"),
     )
-    return _features_of_intervals(per_interval, times, edges, lookback_days, hi, with_label, known_at_snapshot)
+    return _features_of_intervals(per_interval, most, times, edges, lookback_days, hi, with_label, known_at_snapshot)
 
 
 def features_of_days(daily: DataFrame, dates: DataFrame | Calendar, lookback_days: int = 180, horizon_days: int = 5) -> DataFrame:
@@ -133,16 +136,21 @@ def features_of_days(daily: DataFrame, dates: DataFrame | Calendar, lookback_day
     per_interval = numbered.groupBy("client_id", "group_id", "_interval").agg(
         F.sum("total").cast(daily.schema["total"].dataType).alias("_total"), F.sum("events").alias("_events"), F.max("latest").alias("_latest")
     )
-    return _features_of_intervals(per_interval, times, edges, lookback_days, horizon_days, True, False)
+    most = inside.count() if times else 0
+    return _features_of_intervals(per_interval, most, times, edges, lookback_days, horizon_days, True, False)
 
 
 def _features_of_intervals(
-    per_interval: DataFrame, times: Sequence[datetime], edges: set[datetime], lookback_days: int, hi: int, with_label: bool, known_at_snapshot: bool
+    per_interval: DataFrame, most: int, times: Sequence[datetime], edges: set[datetime], lookback_days: int, hi: int, with_label: bool, known_at_snapshot: bool
 ) -> DataFrame:
-    """Sums per client, group and interval between window edges, spread over the dates and added up."""
+    """Sums per client, group and interval between window edges, ``most`` rows at most, spread over the dates and added up."""
     # At most one row per group and interval is left of a client, so the dates and ranks can stay with it.
     spans = window_intervals(per_interval.sparkSession, times, edges, -lookback_days, hi)
-    pairs = per_interval.repartition("client_id").join(spans, "_interval")
+    # Each row is repeated for every date whose window holds it, so the number of tasks follows the repeated rows.
+    reach = timedelta(days=lookback_days + hi)
+    dates_per_row = max((bisect_left(times, t + reach) - k for k, t in enumerate(times)), default=0)
+    tasks = tasks_for_pairs(per_interval.sparkSession, most * dates_per_row)
+    pairs = per_interval.repartition(tasks, "client_id").join(spans, "_interval")
     t = F.col("target_date")
     in_hist = F.col("_past")
     if known_at_snapshot:

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from payfeat.operators import snapshots
 from payfeat.operators.snapshots import calendar
 from payfeat.plans import training
 from tests.helpers import dates_df, payments_df, rows_by
@@ -183,3 +184,12 @@ def test_snapshots_within_a_day_and_loads_at_the_edges(spark):
     }
     assert found(False) == {early: (30, 2, 1), late: (70, 3, 1)}
     assert found(True) == {early: (10, 1, 1), late: (70, 3, 1)}
+
+
+def test_tasks_follow_the_rows_repeated_for_each_date(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "PAIRS_PER_TASK", 2)
+    log = payments_df(spark, [(c, "A", c, "1.00", "2024-05-01") for c in range(20)])
+    out = training.group_features(log, dates_df(spark, ["2024-06-01", "2024-06-11", "2024-06-21"]))
+    assert "hashpartitioning(client_id" in (plan := out._jdf.queryExecution().executedPlan().toString())
+    assert ", 30), REPARTITION_BY_NUM" in plan
+    assert out.count() == 60
