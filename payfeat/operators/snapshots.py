@@ -87,6 +87,7 @@ def window_intervals(spark, dates: Sequence[datetime], edges: Sequence[datetime]
 
 
 PAIRS_PER_TASK = 1_000_000
+SUMS_PER_TASK = 250_000
 
 
 def tasks_for_pairs(spark, pairs: int) -> int:
@@ -94,6 +95,11 @@ def tasks_for_pairs(spark, pairs: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
 
 
+def tasks_for_sums(spark, rows: int) -> int:
+    """Number of tasks for adding up ``rows`` rows of which few share a key: each task keeps a sum per key in memory."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // SUMS_PER_TASK))
+
+
 def pair_with_dates(events: DataFrame, cal: Calendar, lo_days: int, hi_days: int, ts: str = "event_ts") -> DataFrame:
     """Every (event, T) with ``T + lo < ts <= T + hi``; events keep all their columns plus ``target_date``.
 

@@ -4,8 +4,8 @@ the client's groups, reciprocal-rank scores 1 / (rank + k) and a label saying wh
 group is paid again within (T, T + horizon].
 
 Plan: one scan of the payment log, bounded to the calendar's reach, is aggregated per client, group
-and interval between window edges; the aggregate is partial (map-side), so a very busy client is
-combined inside each scan task before anything is shuffled. What is left, at most one row per group
+and interval between window edges. Rows are dealt by all three, which splits a very busy client, to as
+many tasks as their number asks for, so that no task holds more sums as the log grows. What is left, at most one row per group
 and interval of a client, is partitioned by client and only then spread over the snapshots. The
 grouping per snapshot and the rank windows over (client, T) reuse that partitioning.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from payfeat.functions import ntz, reciprocal_rank, whole_days
 from payfeat.operators.ranking import min_rank
-from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, tasks_for_pairs, window_intervals, with_edges_before
+from payfeat.operators.snapshots import Calendar, calendar, pair_with_dates, tasks_for_pairs, tasks_for_sums, window_intervals, with_edges_before
 
 KEYS = ["client_id", "target_date", "group_id"]
 
@@ -116,7 +116,7 @@ def group_features(
         loaded = F.when(F.col("loaded_at") <= last, F.greatest("loaded_at", first))
         p = with_edges_before(p.withColumn("_loaded", loaded), F.col("_loaded"), _known=times)
         by.append("_known")
-    per_interval = p.groupBy(*by).agg(
+    per_interval = p.repartition(tasks_for_sums(p.sparkSession, most), *by).groupBy(*by).agg(
         F.sum("amount").alias("_total"),
         F.count("event_id").alias("_events"),
         F.max("event_ts").alias("_latest"),
@@ -132,11 +132,12 @@ def features_of_days(daily: DataFrame, dates: DataFrame | Calendar, lookback_day
         raise ValueError("sums per day only serve snapshot dates at midnight")
     edges = {t + timedelta(days=d) for t in times for d in (-lookback_days, 0, horizon_days)}
     inside = daily.where((F.col("latest") > ntz(min(edges))) & (F.col("latest") <= ntz(max(edges)))) if edges else daily.where("false")
-    numbered = with_edges_before(inside, F.col("latest"), _interval=edges)
-    per_interval = numbered.groupBy("client_id", "group_id", "_interval").agg(
+    most = inside.count() if times else 0
+    by = ["client_id", "group_id", "_interval"]
+    numbered = with_edges_before(inside, F.col("latest"), _interval=edges).repartition(tasks_for_sums(daily.sparkSession, most), *by)
+    per_interval = numbered.groupBy(*by).agg(
         F.sum("total").cast(daily.schema["total"].dataType).alias("_total"), F.sum("events").alias("_events"), F.max("latest").alias("_latest")
     )
-    most = inside.count() if times else 0
     return _features_of_intervals(per_interval, most, times, edges, lookback_days, horizon_days, True, False)
 
 

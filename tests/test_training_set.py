@@ -193,3 +193,12 @@ def test_tasks_follow_the_rows_repeated_for_each_date(spark, monkeypatch):
     assert "hashpartitioning(client_id" in (plan := out._jdf.queryExecution().executedPlan().toString())
     assert ", 30), REPARTITION_BY_NUM" in plan
     assert out.count() == 60
+
+
+def test_tasks_that_add_up_payments_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "SUMS_PER_TASK", 4)
+    rows = [(k % 7, "AB"[k % 2], k, k, "2024-06-15 00:00:00") for k in range(200)]
+    features = training.group_features(payments_df(spark, rows), dates_df(spark, ["2024-07-01"]))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(client_id" in line and ", 50)" in line for line in plan.splitlines())
+    assert sum(r.payment_count for r in features.collect()) == 200
