@@ -407,8 +407,8 @@ def training_set_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log merged by load day into a table keyed by event id (a backlog merges 30 days per step)."""
+    """The log merged by load day into a table keyed by event id (a backlog merges 30 days or more per step)."""
     p = _path(data_dir, "payments")
     root = table_path(spark, "payments_upsert", p, upsert_layout())
-    table = stored.upsert_payments(payments(spark, data_dir), root, days_per_merge=UPSERT_DAYS_PER_MERGE)
+    table = stored.upsert_payments(payments(spark, data_dir), root, days_per_merge=UPSERT_DAYS_PER_MERGE, growing=True)
     return table.read()

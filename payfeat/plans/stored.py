@@ -80,6 +80,25 @@ def load_days(payments: DataFrame, version: str = "loaded_at") -> list[tuple]:
     return sorted((r[0], f"{r[1]}:{r[2]}") for r in rows.groupBy("day").agg(F.count("*"), content).collect())
 
 
+def _day_unit(day, content: str) -> str:
+    return f"day-{day:%Y%m%d}-{content}"
+
+
+def growing_steps(days: list[tuple], stored: int, at_least: int) -> list[list[tuple]]:
+    """Consecutive ``days`` to merge together: ``at_least`` of them, and as many rows as are ``stored`` by then.
+
+    The table at least doubles with each step but the last, so a backlog rewrites it a few times, not once
+    for every few days."""
+    steps, step, rows = [], [], 0
+    for day, content in days:
+        step.append((day, content))
+        rows += int(content.split(":")[0])
+        if len(step) >= at_least and rows >= stored:
+            steps.append(step)
+            stored, step, rows = stored + rows, [], 0
+    return steps + [step] if step else steps
+
+
 def upsert_payments(
     payments: DataFrame,
     root: str,
@@ -88,16 +107,25 @@ def upsert_payments(
     max_merges: int | None = None,
     totals=None,
     id_span: int = ID_SPAN,
+    growing: bool = False,
 ) -> UpsertTable:
     """Merge the log into the table at ``root`` by load day, oldest first; reruns resume.
 
     A batch is named by its days and their content, so rows that reach a merged day later are
-    merged too, while unchanged days are skipped."""
+    merged too, while unchanged days are skipped. With ``growing`` a step takes more than
+    ``days_per_merge`` days once the table is large (``growing_steps``), and merged days are noted one by one, so that
+    a later call merges only new ones."""
     table = UpsertTable(
         payments.sparkSession, root, schemas.PAYMENTS, buckets=buckets, totals=totals, id_span=id_span
     )
     days = load_days(payments)
-    chunks = [days[i : i + days_per_merge] for i in range(0, len(days), days_per_merge)]
+    if growing:
+        merged = table.log.states()
+        new = [d for d in days if _day_unit(*d) not in merged]
+        stored = sum(int(content.split(":")[0]) for day, content in days if _day_unit(day, content) in merged)
+        chunks = growing_steps(new, stored, days_per_merge)
+    else:
+        chunks = [days[i : i + days_per_merge] for i in range(0, len(days), days_per_merge)]
     for i, chunk in enumerate(chunks):
         if max_merges is not None and i >= max_merges:
             break
@@ -106,4 +134,6 @@ def upsert_payments(
         unit = f"{lo:%Y%m%d}-{hi:%Y%m%d}-{content}"
         day = F.to_date("loaded_at")
         table.merge(unit, payments.where((day >= F.lit(lo)) & (day <= F.lit(hi))))
+        if growing:
+            table.log.record([_day_unit(*d) for d in chunk], "complete")
     return table

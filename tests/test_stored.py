@@ -151,3 +151,21 @@ def test_stream_ingest_restarts_from_checkpoint(spark):
     assert _rows(table.read()) == _rows(cur)
     totals = DailyTotals._agg(cur, 1)
     assert _rows(table.totals.read()) == _rows(totals)
+
+
+def test_merge_steps_grow_with_the_table():
+    steps = stored.growing_steps([(k, "10:x") for k in range(100)], stored=0, at_least=3)
+    assert [len(step) for step in steps] == [3, 3, 6, 12, 24, 48, 4]
+    assert [len(step) for step in stored.growing_steps([(k, "10:x") for k in range(4)], stored=900, at_least=3)] == [4]
+
+
+def test_later_days_merge_alone(spark, tmp_path, monkeypatch):
+    day = lambda k: f"{dt.date(2024, 1, 1) + dt.timedelta(days=k)} 10:00:00"
+    # Every event is sent again two days later with a new amount.
+    rows = [(1, "A", e, e + again, day(e), day(e + 2 * again)) for e in range(3) for again in (0, 1)]
+    merged, merge = [], UpsertTable.merge
+    monkeypatch.setattr(UpsertTable, "merge", lambda table, unit, batch: (merged.append(unit[:17]), merge(table, unit, batch)))
+    for log in ([r for r in rows if r[5] < day(4)], rows):
+        table = stored.upsert_payments(payments_df(spark, log), str(tmp_path / "t"), days_per_merge=4, growing=True)
+    assert merged == ["20240101-20240104", "20240105-20240105"]
+    assert sorted((r.event_id, int(r.amount)) for r in table.read().collect()) == [(e, e + 1) for e in range(3)]
