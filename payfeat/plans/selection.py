@@ -129,9 +129,10 @@ def prepare(
     frame = frame.checkpoint(eager=True)
     n = frame.count()
     # Tree fits run several Spark jobs per tree level, so tasks hold fixed ranges of positions:
-    # few for a small matrix, and the same rows in the same order in every run.
-    part = F.floor(F.col("_position") / ROWS_PER_FIT_TASK)
-    frame = frame.repartition(max(1, -(-n // ROWS_PER_FIT_TASK)), part).sortWithinPartitions("_position").checkpoint()
+    # few for a small matrix, and the same rows in the same order in every run. Each range is a
+    # partition of its own; hashing their numbers would put several into one task and leave others idle.
+    part = F.floor(F.col("_position") / ROWS_PER_FIT_TASK).cast("int")
+    frame = frame.repartitionById(max(1, -(-n // ROWS_PER_FIT_TASK)), part).sortWithinPartitions("_position").checkpoint()
     sizes = []
     for c in categorical:
         meta = frame.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])

@@ -122,3 +122,10 @@ def test_recent_past_folds_train_on_half_the_rows_at_most():
     f = model_jobs.recent_past_folds(200)
     assert f.bounds() == [(i, 95 + 20 * i, 100 + 20 * i, 120 + 20 * i) for i in range(5)]
     assert [f.train_start(i) for i in range(5)] == [0, 15, 35, 55, 75]
+
+
+def test_every_fit_task_holds_one_range_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(selection, "ROWS_PER_FIT_TASK", 20)
+    enc = selection.prepare(_matrix(spark), ["sig", "noise"], [], "label", "obs_time", "row_id", 3)
+    tasks = enc.frame.groupBy(F.spark_partition_id()).agg(F.min("_position"), F.max("_position")).collect()
+    assert sorted((lo, hi) for _, lo, hi in tasks) == [(k, k + 19) for k in range(0, 240, 20)]
