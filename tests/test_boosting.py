@@ -48,3 +48,33 @@ def test_other_settings_are_left_to_spark():
 def test_edges_cut_values_into_equal_parts():
     assert list(boosting.bin_edges(np.array([3.0, 1.0, 1.0]), 32)) == [2.0]
     assert list(boosting.bin_edges(np.arange(100.0), 4)) == [24.5, 49.5, 74.5]
+
+
+@pytest.mark.parametrize("model", [GBTClassifier, GBTRegressor])
+def test_a_small_set_finds_two_levels_in_one_job(spark, monkeypatch, model):
+    enc = selection.prepare(_matrix(spark), FEATURES, ["cat"], "label", "obs_time", "row_id", 3)
+    fits = selection.FitsTogether(enc, [F.lit(True)], model(maxIter=7, maxDepth=3, seed=1))
+    spark.sparkContext.setJobGroup(model.__name__, "one small set")
+    found = fits.fit(FEATURES)[0]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(model.__name__)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 7 * 2
+    monkeypatch.setattr(boosting, "PAIR_ROWS", 0)
+    by_level = fits.fit(FEATURES)[0]
+    assert np.array_equal(found.feature, by_level.feature) and np.array_equal(found.right, by_level.right)
+    assert np.allclose(found.value, by_level.value) and np.allclose(found.importances, by_level.importances)
+
+
+def test_choices_of_features_share_the_jobs_of_one_fit(spark):
+    enc = selection.prepare(_matrix(spark), FEATURES, ["cat"], "label", "obs_time", "row_id", 3)
+    fits = selection.FitsTogether(enc, selection._training_rows(enc), selection.default_estimator(max_iter=4, max_depth=2))
+    choices = [FEATURES, ["noise", "cat"], ["gappy"]]
+    spark.sparkContext.setJobGroup("choices", "three choices of features")
+    together = fits.fit_each(choices)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("choices")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 4 * 2
+    for features, models in zip(choices, together):
+        for a, b in zip(models, fits.fit(features), strict=True):
+            assert np.array_equal(a.feature, b.feature) and np.array_equal(a.right, b.right)
+            assert np.allclose(a.value, b.value) and np.allclose(a.importances, b.importances)
